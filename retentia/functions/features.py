@@ -11,6 +11,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retentia import config as C
 from retentia.functions.parsing import nan_to_null, parse_decimal
@@ -81,10 +82,13 @@ def feature_exprs(get: Accessor, tenure: Column, monthly: Column, total_filled:
 
 
 def with_clean_numbers(df: DataFrame) -> DataFrame:
-    """Add ``total_charges`` (parsed TotalCharges text) and turn MonthlyCharges NaN into NULL."""
+    """Add ``total_charges`` (parsed TotalCharges text, or the number when already numeric) and
+    turn MonthlyCharges NaN into NULL."""
+    total = F.col("TotalCharges")
+    numeric = not isinstance(df.schema["TotalCharges"].dataType, T.StringType)
     return df.withColumns({
         "MonthlyCharges": nan_to_null(F.col("MonthlyCharges")),
-        "total_charges": parse_decimal(F.col("TotalCharges")),
+        "total_charges": nan_to_null(total.cast("double")) if numeric else parse_decimal(total),
     })
 
 
