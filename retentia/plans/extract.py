@@ -12,6 +12,7 @@ from retentia.functions.ltv import flat_horizon_ltv, value_tier
 from retentia.functions.parsing import churn_label, nan_to_null, parse_decimal
 from retentia.operators import profiling, snapshots
 from retentia.operators.customers import with_ltv
+from retentia.plans.sqltext import CLEAN, CURRENT, FEATURES, FLAT, LTV, number
 from retentia.session import run_folder
 from retentia.sources import csv as csv_io
 from retentia.sources import store
@@ -223,3 +224,86 @@ def csv_folder_export(spark: SparkSession, base_dir: str, folder: str | None = N
     folder = folder or f"{run_folder(spark, 'csv_export')}/customers"
     csv_io.export_csv_folder(clean, folder)
     return csv_io.read_csv_folder(spark, folder, clean.schema)
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return ------------------------------
+
+_ROW = "customerID, CAST(as_of AS TIMESTAMP) AS as_of"
+
+TOTAL_CHARGES_AS_NUMBER_SQL = f"SELECT {_ROW}, TotalCharges, {number('TotalCharges')} AS total_charges FROM subscriber_extract"
+
+TOTAL_CHARGES_ZERO_FILLED_SQL = (f"SELECT {_ROW}, tenure, coalesce({number('TotalCharges')}, 0.0) AS total_charges "
+                                 "FROM subscriber_extract")
+
+CHURN_LABEL_SQL = (f"SELECT {_ROW}, Churn, CASE WHEN Churn = 'Yes' THEN 1 WHEN Churn = 'No' THEN 0 END AS label "
+                   "FROM subscriber_extract")
+
+ROW_FEATURES_SQL = f"SELECT {_ROW}, tenure, {FEATURES} FROM ({CLEAN})"
+
+
+def _feature_sql(*cols: str) -> str:
+    return f"SELECT customerID, as_of, {', '.join(cols)} FROM ({ROW_FEATURES_SQL})"
+
+
+FEATURE_TABLE_SQL = _feature_sql("avg_monthly_charge", "tenure_group", "is_long_term", "total_services",
+                                 "has_premium_support", "charge_tenure_ratio", "is_autopay", "has_streaming")
+AVG_MONTHLY_CHARGE_SQL = _feature_sql("avg_monthly_charge")
+TENURE_GROUP_SQL = _feature_sql("tenure", "tenure_group")
+LONG_TERM_FLAG_SQL = _feature_sql("is_long_term")
+TOTAL_SERVICES_SQL = _feature_sql("total_services")
+PREMIUM_SUPPORT_FLAG_SQL = _feature_sql("has_premium_support")
+CHARGE_TENURE_RATIO_SQL = _feature_sql("charge_tenure_ratio")
+AUTOPAY_FLAG_SQL = _feature_sql("is_autopay")
+STREAMING_FLAG_SQL = _feature_sql("has_streaming")
+
+ROW_LTV_SQL = f"SELECT {_ROW}, {LTV}, {FLAT} AS flat_ltv FROM ({CLEAN})"
+HISTORICAL_LTV_SQL = f"SELECT customerID, as_of, historical_ltv FROM ({ROW_LTV_SQL})"
+REMAINING_TENURE_SQL = f"SELECT customerID, as_of, expected_total_tenure, remaining_tenure FROM ({ROW_LTV_SQL})"
+TOTAL_LTV_SQL = f"SELECT customerID, as_of, predicted_ltv, total_ltv FROM ({ROW_LTV_SQL})"
+FLAT_HORIZON_LTV_SQL = f"SELECT customerID, as_of, flat_ltv FROM ({ROW_LTV_SQL})"
+FLAT_VALUE_TIERS_SQL = (f"SELECT customerID, as_of, flat_ltv, CASE WHEN flat_ltv >= 3000 THEN 'High Value' "
+                        "WHEN flat_ltv >= 1000 THEN 'Medium Value' WHEN flat_ltv IS NOT NULL THEN 'Low Value' END "
+                        f"AS ltv_tier FROM ({ROW_LTV_SQL})")
+
+_EXTRACT_COLS = ", ".join(c if c not in ("as_of", "loaded_at") else f"CAST({c} AS TIMESTAMP) AS {c}"
+                          for c in EXTRACT_COLUMNS)
+
+EXTRACT_PREVIEW_SQL = (f"SELECT {_EXTRACT_COLS}, (SELECT count(*) FROM subscriber_extract) AS total_rows, "
+                       "24 AS total_columns FROM subscriber_extract "
+                       "ORDER BY customerID, as_of, loaded_at, source_file LIMIT 5")
+
+
+def _null_count(c: str) -> str:
+    if c == "TotalCharges":
+        return f"count_if({number('TotalCharges')} IS NULL)"
+    if c == "MonthlyCharges":
+        return "count_if(MonthlyCharges IS NULL OR isnan(MonthlyCharges))"
+    return f"count_if({c} IS NULL)"
+
+
+MISSING_VALUES_SQL = ("WITH c AS (SELECT " + ", ".join(f"{_null_count(c)} AS {c}" for c in EXTRACT_COLUMNS)
+                      + " FROM subscriber_extract), u AS ("
+                      + " UNION ALL ".join(f"SELECT '{c}' AS \"column\", {c} AS null_count FROM c" for c in EXTRACT_COLUMNS)
+                      + ") SELECT * FROM u WHERE null_count > 0 "
+                      "UNION ALL SELECT '_all_columns', sum(null_count) FROM u")
+
+CHURN_CLASS_SHARES_SQL = """
+  SELECT k.Churn, count_if(e.Churn = k.Churn) AS rows,
+         100.0 * count_if(e.Churn = k.Churn) / (SELECT count(*) FROM subscriber_extract) AS percent
+  FROM (VALUES ('No'), ('Yes')) k(Churn) LEFT JOIN subscriber_extract e ON e.Churn = k.Churn
+  GROUP BY k.Churn"""
+
+LATE_ROWS_SQL = """
+  SELECT r.customerID, CAST(r.as_of AS TIMESTAMP) AS as_of, CAST(r.loaded_at AS TIMESTAMP) AS loaded_at,
+         r.source_file, CAST(max(s.as_of) AS TIMESTAMP) AS newer_as_of
+  FROM subscriber_extract r JOIN subscriber_extract s
+    ON r.customerID = s.customerID AND s.as_of > r.as_of AND s.loaded_at < r.loaded_at
+  GROUP BY r.customerID, r.as_of, r.loaded_at, r.source_file"""
+
+CURRENT_STATE_SQL = f"SELECT {_EXTRACT_COLS} FROM ({CURRENT})"
+
+CLEANED_EXTRACT_SQL = ("SELECT " + ", ".join(
+    f"{number('TotalCharges')} AS TotalCharges" if c == "TotalCharges"
+    else "CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END AS MonthlyCharges" if c == "MonthlyCharges"
+    else (f"CAST({c} AS TIMESTAMP) AS {c}" if c in ("as_of", "loaded_at") else c)
+    for c in EXTRACT_COLUMNS) + " FROM subscriber_extract")
