@@ -13,6 +13,7 @@ from retentia.operators.customers import labelled, with_ltv, with_model_numbers
 from retentia.operators.preprocess import feature_value_exprs, fit_preprocessing
 from retentia.operators.quantiles import approx_quantiles
 from retentia.operators.snapshots import current_rows
+from retentia.plans.sqltext import CURRENT, CURRENT_FULL, FLAT, SEGMENTED
 from retentia.session import run_folder
 from retentia.sources import store
 from retentia.sources.tables import read_extract
@@ -237,3 +238,108 @@ def ltv_regression_metrics(spark, base_dir):
     return regression_errors(df, "total_ltv", "flat_ltv")
 
 
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return ------------------------------
+
+def _unpivot(cols: list[str], value: str, source: str, name: str = "column", cast: str = "") -> str:
+    parts = [f"SELECT customerID, '{c}' AS \"{name}\", {cast.format(c) if cast else c} AS {value} FROM {source}"
+             for c in cols]
+    return " UNION ALL ".join(parts)
+
+
+CONTRACT_CHURN_COUNTS_SQL = (f"WITH cur AS ({CURRENT}) SELECT Contract, Churn, count(*) AS customers FROM cur "
+                             "WHERE Contract IS NOT NULL AND Churn IS NOT NULL GROUP BY Contract, Churn")
+
+TENURE_GROUP_CHURN_RATE_SQL = CURRENT_FULL + """
+  SELECT tenure_group, count(*) AS customers, count_if(Churn = 'Yes') AS churned,
+         count_if(Churn = 'Yes') / count(*) AS churn_rate
+  FROM c2 WHERE Churn IN ('Yes', 'No') GROUP BY tenure_group"""
+
+TENURE_HISTOGRAM_SQL = f"""
+  WITH cur AS ({CURRENT}), r AS (SELECT tenure, Churn FROM cur WHERE tenure IS NOT NULL AND Churn IS NOT NULL),
+  s AS (SELECT CASE WHEN min(tenure) = max(tenure) THEN min(tenure) - 0.5 ELSE min(tenure) END AS lo,
+               CASE WHEN min(tenure) = max(tenure) THEN max(tenure) + 0.5 ELSE max(tenure) END AS hi FROM r),
+  b AS (SELECT r.Churn, (SELECT count(*) FROM range(1, 36) e(i) WHERE s.lo + e.i * (s.hi - s.lo) / 36 <= r.tenure) AS bin,
+               s.lo, (s.hi - s.lo) / 36 AS w FROM r, s)
+  SELECT Churn, CAST(bin AS INTEGER) AS bin, lo + bin * w AS bin_start, lo + (bin + 1) * w AS bin_end,
+         count(*) AS customers
+  FROM b GROUP BY Churn, bin, lo, w"""
+
+_NUMS = ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges", "avg_monthly_charge",
+         "charge_tenure_ratio", "total_services"]
+_CATS = ["gender", "Partner", "Dependents", "PhoneService", "MultipleLines", "InternetService", "OnlineSecurity",
+         "OnlineBackup", "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies", "Contract",
+         "PaperlessBilling", "PaymentMethod"]
+
+# Model numbers over current customers: TotalCharges parsed with NULL as 0 (the column tf).
+_MODEL_NUMBERS = CURRENT_FULL + ", n AS (SELECT customerID, " + ", ".join(
+    f"CAST({'tf' if c == 'TotalCharges' else 'm' if c == 'MonthlyCharges' else c} AS DOUBLE) AS {c}" for c in _NUMS
+) + " FROM c2)"
+
+MEDIAN_FILLED_NUMERICS_SQL = _MODEL_NUMBERS + ", med AS (SELECT " + ", ".join(
+    f"median({c}) AS {c}" for c in _NUMS) + " FROM n) SELECT n.customerID, " + ", ".join(
+    f"coalesce(n.{c}, med.{c}) AS {c}" for c in _NUMS) + " FROM n, med"
+
+MODE_FILLED_CATEGORICALS_SQL = f"WITH cur AS ({CURRENT}) SELECT customerID, " + ", ".join(
+    f"coalesce({c}, (SELECT v FROM (SELECT {c} AS v, count(*) AS k FROM cur WHERE {c} IS NOT NULL GROUP BY 1) "
+    f"ORDER BY k DESC, v ASC LIMIT 1)) AS {c}" for c in _CATS) + " FROM cur"
+
+STANDARDIZED_NUMERICS_SQL = _MODEL_NUMBERS + ", st AS (SELECT " + ", ".join(
+    f"avg({c}) AS m_{c}, CASE WHEN stddev_pop({c}) = 0 THEN 1 ELSE stddev_pop({c}) END AS s_{c}" for c in _NUMS
+) + " FROM n) " + " UNION ALL ".join(
+    f"SELECT customerID, '{c}' AS \"column\", ({c} - m_{c}) / s_{c} AS value FROM n, st" for c in _NUMS)
+
+_ENCODED = CURRENT_FULL + ", e AS (SELECT customerID, " + ", ".join(_CATS + ["tenure_group"]) + " FROM c2)"
+
+LABEL_CODES_SQL = _ENCODED + " " + " UNION ALL ".join(
+    f"SELECT customerID, '{c}' AS \"column\", CAST(dense_rank() OVER (ORDER BY coalesce({c}, 'nan')) - 1 AS INTEGER) "
+    f"AS code FROM e" for c in _CATS + ["tenure_group"])
+
+_LEVELS = " UNION ALL ".join(
+    f"SELECT '{c}' AS col, v AS level FROM (SELECT DISTINCT {c} AS v FROM e WHERE {c} IS NOT NULL) "
+    f"WHERE v > (SELECT min({c}) FROM e)" for c in _CATS)
+_PICK = " ".join(f"WHEN '{c}' THEN e.{c}" for c in _CATS + ["tenure_group"])
+ONE_HOT_SQL = (_ENCODED + ", lv AS (" + _LEVELS
+               + " UNION ALL SELECT 'tenure_group', unnest(['6-12m', '12-24m', '24-48m', '48-72m']))"
+               + " SELECT e.customerID, lv.col AS \"column\", lv.level, lv.col || '_' || lv.level AS feature,"
+               + f" CASE WHEN (CASE lv.col {_PICK} END) = lv.level THEN 1 ELSE 0 END AS value FROM e, lv")
+
+FEATURES_AND_LABEL_SQL = _MODEL_NUMBERS.replace("SELECT customerID, CAST", "SELECT customerID, Churn, "
+                                                "is_long_term, has_premium_support, is_autopay, has_streaming, CAST") + \
+    " SELECT customerID, [" + ", ".join(
+        f"CAST({c} AS DOUBLE)" for c in _NUMS + ["is_long_term", "has_premium_support", "is_autopay", "has_streaming"]
+    ) + "] AS features, CASE WHEN Churn = 'Yes' THEN 1 ELSE 0 END AS label FROM n WHERE Churn IN ('Yes', 'No')"
+
+# Split sizes follow from class counts alone: test k = ceil(0.2 n), largest remainder quotas.
+SPLIT_SIZES_SQL = f"""
+  WITH cur AS ({CURRENT}), l AS (SELECT CASE WHEN Churn = 'Yes' THEN 1 ELSE 0 END AS label FROM cur
+                                  WHERE Churn IN ('Yes', 'No')),
+  c AS (SELECT label, count(*) AS nc FROM l GROUP BY label),
+  t AS (SELECT sum(nc) AS n, CAST(ceil(0.2 * sum(nc) - 1e-9) AS BIGINT) AS k FROM c),
+  q AS (SELECT c.label, c.nc, (t.k * c.nc) // t.n AS base, (t.k * c.nc) % t.n AS rem, t.k, t.n FROM c, t),
+  r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, label) AS rk,
+               k - sum(base) OVER () AS leftover FROM q),
+  f AS (SELECT label, nc, base + CASE WHEN rk <= leftover THEN 1 ELSE 0 END AS test FROM r)
+  SELECT 'train' AS split, sum(nc - test) AS rows, sum(label * (nc - test)) / sum(nc - test) AS churn_rate FROM f
+  UNION ALL SELECT 'test', sum(test), sum(label * test) / sum(test) FROM f"""
+
+CUSTOMER_LTV_SQL = SEGMENTED + """
+  SELECT customerID, historical_ltv, expected_total_tenure, remaining_tenure, predicted_ltv, total_ltv, ltv_segment
+  FROM seg"""
+
+LTV_QUANTILE_SEGMENTS_SQL = SEGMENTED + " SELECT customerID, total_ltv, ltv_segment FROM seg"
+
+LTV_MEANS_SQL = CURRENT_FULL + """
+  SELECT count(*) AS customers, avg(historical_ltv) AS avg_historical_ltv, avg(predicted_ltv) AS avg_predicted_ltv,
+         avg(total_ltv) AS avg_total_ltv FROM c2"""
+
+SEGMENT_MEANS_SQL = SEGMENTED + """
+  SELECT k.s AS ltv_segment, count(seg.customerID) AS customers, avg(seg.total_ltv) AS avg_total_ltv
+  FROM (VALUES ('Low Value'), ('Medium Value'), ('High Value')) k(s) LEFT JOIN seg ON seg.ltv_segment = k.s
+  GROUP BY k.s"""
+
+FLAT_VS_CONTRACT_LTV_ERRORS_SQL = CURRENT_FULL + f"""
+  , p AS (SELECT total_ltv AS y, {FLAT} AS p FROM c2 WHERE total_ltv IS NOT NULL AND {FLAT} IS NOT NULL)
+  SELECT count(*) AS rows, avg(abs(p - y)) AS mae, sqrt(avg((p - y) * (p - y))) AS rmse,
+         CASE WHEN var_pop(y) <> 0 THEN 1 - avg((p - y) * (p - y)) / var_pop(y) END AS r2 FROM p"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from retentia import config as C
 from retentia.functions.labels import risk_level
 from retentia.operators import evaluation as V
+from retentia.plans.sqltext import RISK
 from retentia.session import run_folder
 from retentia.sources import store
 from retentia.sources.tables import read_table
@@ -111,3 +112,70 @@ def churn_risk_level(spark, base_dir):
     """Risk band of every holdout probability (unrounded)."""
     s = _scores(spark, base_dir).filter(F.col("probability").isNotNull())
     return s.select(*KEYS, C.ID, "probability", risk_level(F.col("probability")).alias("risk_level"))
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return ------------------------------
+
+_COUNTS = """
+  SELECT run_id, model_name,
+         count_if(NOT coalesce(label = 1, false) AND NOT probability > {t}) AS tn,
+         count_if(NOT coalesce(label = 1, false) AND probability > {t}) AS fp,
+         count_if(coalesce(label = 1, false) AND NOT probability > {t}) AS fn,
+         count_if(coalesce(label = 1, false) AND probability > {t}) AS tp
+  FROM {src} WHERE probability IS NOT NULL GROUP BY run_id, model_name"""
+
+CONFUSION_COUNTS_SQL = _COUNTS.format(t="0.5", src="holdout_scores")
+
+_RATES = """
+  SELECT *, CASE WHEN tn + fp + fn + tp > 0 THEN (tp + tn) / (tn + fp + fn + tp) ELSE 0 END AS accuracy,
+         CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+         CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall FROM ({counts})"""
+
+_METRICS = "SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END " \
+           "AS f1_score FROM ({rates})"
+
+CLASS_ONE_METRICS_SQL = ("SELECT run_id, model_name, accuracy, precision, recall, f1_score FROM ("
+                         + _METRICS.format(rates=_RATES.format(counts=CONFUSION_COUNTS_SQL)) + ")")
+
+# Brute force over (positive, negative) pairs: exact, ties counted one half.
+PAIRWISE_AUC_SQL = """
+  WITH s AS (SELECT run_id, model_name, coalesce(label = 1, false) AS pos, probability FROM holdout_scores
+             WHERE probability IS NOT NULL),
+  g AS (SELECT run_id, model_name, count_if(pos) AS p, count_if(NOT pos) AS n FROM s GROUP BY ALL),
+  w AS (SELECT a.run_id, a.model_name,
+               sum(CASE WHEN a.probability > b.probability THEN 1.0 WHEN a.probability = b.probability THEN 0.5
+                        ELSE 0 END) AS wins
+        FROM s a JOIN s b ON a.run_id = b.run_id AND a.model_name = b.model_name AND a.pos AND NOT b.pos
+        GROUP BY ALL)
+  SELECT g.run_id, g.model_name, CASE WHEN g.p > 0 AND g.n > 0 THEN coalesce(w.wins, 0) / (g.p * g.n) END AS roc_auc
+  FROM g LEFT JOIN w USING (run_id, model_name)"""
+
+_ALL_METRICS = ("SELECT m.*, a.roc_auc FROM (" + _METRICS.format(rates=_RATES.format(counts="{counts}")) + ") m "
+                "LEFT JOIN (" + PAIRWISE_AUC_SQL + ") a USING (run_id, model_name)")
+
+_RANKED = """
+  SELECT x.*, row_number() OVER (PARTITION BY run_id ORDER BY {metric} DESC NULLS LAST, c.position ASC NULLS LAST,
+                                 x.model_name ASC) AS rnk
+  FROM ({metrics}) x LEFT JOIN model_catalog c ON c.model_name = x.model_name"""
+
+LEADERBOARD_SQL = ("SELECT run_id, model_name, accuracy, precision, recall, f1_score, roc_auc, CAST(rnk AS INTEGER) "
+                   "AS rank FROM (" + _RANKED.format(metric="recall", metrics=_ALL_METRICS.format(
+                       counts=CONFUSION_COUNTS_SQL)) + ")")
+
+BEST_BY_RECALL_SQL = ("SELECT run_id, model_name, 'recall' AS metric, recall AS score FROM ("
+                      + _RANKED.format(metric="recall", metrics=_ALL_METRICS.format(counts=CONFUSION_COUNTS_SQL))
+                      + ") WHERE rnk = 1")
+
+_WITH_THRESHOLD = ("(SELECT h.*, coalesce(c.decision_threshold, 0.5) AS thr FROM holdout_scores h "
+                   "LEFT JOIN model_catalog c ON c.model_name = h.model_name)")
+
+HOLDOUT_EVALUATION_SQL = ("SELECT run_id, model_name, tn, fp, fn, tp, accuracy, precision, recall, f1_score, roc_auc, "
+                          "rnk = 1 AS is_best FROM (" + _RANKED.format(
+                              metric="recall", metrics=_ALL_METRICS.format(
+                                  counts=_COUNTS.format(t="thr", src=_WITH_THRESHOLD))) + ")")
+
+METRICS_REPORT_SQL = ("SELECT run_id, model_name, accuracy, precision, recall, f1_score, roc_auc, "
+                      "[[tn, fp], [fn, tp]] AS confusion_matrix FROM (" + HOLDOUT_EVALUATION_SQL + ")")
+
+RISK_BANDS_SQL = ("SELECT run_id, model_name, customerID, probability, " + RISK.format(p="probability")
+                  + " AS risk_level FROM holdout_scores WHERE probability IS NOT NULL")

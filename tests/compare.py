@@ -24,6 +24,8 @@ def reference(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, np.ndarray):
+        v = v.tolist() if v.ndim > 0 else v.item()
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
