@@ -70,6 +70,14 @@ def logit(weights: dict[str, float], get: Callable[[str], Column], known: set[st
     return out
 
 
+def with_score(df: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """``df`` plus logit, churn_probability and churn_prediction (a projection, no join)."""
+    z = logit(weights, F.col, known_columns(df))
+    return (df.withColumn("logit", z)
+            .withColumn("churn_probability", sigmoid(F.col("logit")))
+            .withColumn("churn_prediction", predicted_class(F.col("churn_probability"))))
+
+
 def score(df: DataFrame, weights: dict[str, float], id_col: str = C.ID) -> DataFrame:
     """customerID, logit, churn_probability (unrounded) and churn_prediction (p > 0.5).
 

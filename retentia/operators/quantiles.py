@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,35 +34,35 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                     accuracy: int = DEFAULT_ACCURACY, median_as_mean: bool = True) -> dict:
     """Exact interpolated quantiles of each column over its non-null, non-NaN values.
 
-    Returns ``{column: {"count": k, "quantiles": [value or None per prob]}}``.
+    Returns ``{column: {"count": k, "quantiles": [value or None per prob]}}``.  The narrow
+    value projection is kept in memory (spilling to disk) for the few passes and released after.
     """
-    vals = df.select(*[_value(c).alias(f"v{i}") for i, c in enumerate(columns)])
-    aggs = []
-    for i, _ in enumerate(columns):
-        aggs.append(F.count(f"v{i}").alias(f"n{i}"))
-    stats = vals.agg(*aggs).first()
-    counts = [stats[f"n{i}"] for i in range(len(columns))]
-
-    # Wanted order statistics (0-based ranks) per column.
-    wanted: dict[int, set[int]] = {}
-    for i, k in enumerate(counts):
-        if k == 0:
-            continue
-        ranks = set()
-        for q in probs:
-            h = q * (k - 1)
-            ranks.add(int(math.floor(h)))
-            ranks.add(min(int(math.floor(h)) + 1, k - 1))
-        wanted[i] = ranks
-
-    found = _order_statistics(vals, wanted, counts, accuracy)
+    vals = df.select(*[_value(c).alias(f"v{i}") for i, c in enumerate(columns)]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        eps = 2.0 / accuracy
+        probe_ps = sorted({min(max(q + d, 0.0), 1.0) for q in probs for d in (-eps, eps)})
+        first = vals.agg(*[F.count(f"v{i}").alias(f"n{i}") for i in range(len(columns))],
+                         *[F.percentile_approx(f"v{i}", probe_ps, accuracy).alias(f"b{i}")
+                           for i in range(len(columns))]).first()
+        counts = [first[f"n{i}"] for i in range(len(columns))]
+        first = {"ps": probe_ps, **{f"b{i}": first[f"b{i}"] for i in range(len(columns))}}
+        wanted: dict[int, set[int]] = {}
+        for i, k in enumerate(counts):
+            if k:
+                wanted[i] = set()
+                for q in probs:
+                    j = int(math.floor(q * (k - 1)))
+                    wanted[i].update({j, min(j + 1, k - 1)})
+        found = _order_statistics(vals, wanted, counts, accuracy, first)
+    finally:
+        vals.unpersist()
 
     out = {}
     for i, c in enumerate(columns):
         k = counts[i]
         qs = []
         for q in probs:
-            if k == 0:
+            if not k:
                 qs.append(None)
                 continue
             h = q * (k - 1)
@@ -79,30 +80,42 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     return out
 
 
-def _order_statistics(vals: DataFrame, wanted: dict[int, set[int]], counts: list[int], accuracy: int) -> dict:
-    """Exact values at the wanted 0-based ranks, per column index."""
+def _order_statistics(vals: DataFrame, wanted: dict[int, set[int]], counts: list[int], accuracy: int,
+                      first_probe=None) -> dict:
+    """Exact values at the wanted 0-based ranks, per column index.
+
+    ``first_probe`` holds approximate quantiles (``b{i}``) already computed around the wanted
+    probabilities, which serve as the first brackets: one whole bracket (lowest to highest probe)
+    per column.
+    """
     result: dict[int, dict[int, float]] = {i: {} for i in wanted}
     pending = {i: sorted(r) for i, r in wanted.items()}
     eps = 2.0 / accuracy
-    for _attempt in range(6):
+    for attempt in range(6):
         if not pending:
             break
-        # Pass 1: approximate brackets around each pending rank.
-        probe = []
-        for i, ranks in pending.items():
-            k = counts[i]
-            ps = []
-            for r in ranks:
-                p = r / max(k - 1, 1)
-                ps += [max(p - eps, 0.0), min(p + eps, 1.0)]
-            probe.append(F.percentile_approx(f"v{i}", ps, accuracy).alias(f"b{i}"))
-        row = vals.agg(*probe).first()
         brackets = {}
-        for i, ranks in pending.items():
-            b = row[f"b{i}"]
-            brackets[i] = [(b[2 * j], b[2 * j + 1]) if eps < 1 else (None, None) for j in range(len(ranks))]
-            if eps >= 1:
-                brackets[i] = [(None, None)] * len(ranks)
+        if attempt == 0 and first_probe is not None:
+            # Pass 1 was done by the caller: bracket every rank by the probes next to it.
+            for i, ranks in pending.items():
+                values = first_probe[f"b{i}"] or []
+                brackets[i] = [_nearest(first_probe["ps"], values, r, counts[i]) for r in ranks]
+        elif eps >= 1:
+            brackets = {i: [(None, None)] * len(r) for i, r in pending.items()}
+        else:
+            # Pass 1: approximate brackets around each pending rank.
+            probe = []
+            for i, ranks in pending.items():
+                k = counts[i]
+                ps = []
+                for r in ranks:
+                    p = r / max(k - 1, 1)
+                    ps += [max(p - eps, 0.0), min(p + eps, 1.0)]
+                probe.append(F.percentile_approx(f"v{i}", ps, accuracy).alias(f"b{i}"))
+            row = vals.agg(*probe).first()
+            for i, ranks in pending.items():
+                b = row[f"b{i}"]
+                brackets[i] = [(b[2 * j], b[2 * j + 1]) for j in range(len(ranks))]
         # Pass 2: values strictly below each bracket.
         below_aggs = []
         for i, br in brackets.items():
@@ -158,6 +171,18 @@ def _order_statistics(vals: DataFrame, wanted: dict[int, set[int]], counts: list
     return result
 
 
+def _nearest(ps: list[float], values: list, rank: int, k: int) -> tuple:
+    """Bracket for a 0-based rank from probes (probabilities ``ps`` with approximate values):
+    the values of the nearest probes at or below and at or above the rank's probability.
+    An open side is None; a wrong bracket is detected and widened by the caller."""
+    if not values or len(values) != len(ps):
+        return None, None
+    p = rank / max(k - 1, 1)
+    lo = [v for q, v in zip(ps, values) if q <= p]
+    hi = [v for q, v in zip(ps, values) if q >= p]
+    return (lo[-1] if lo else None), (hi[0] if hi else None)
+
+
 def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                      accuracy: int = DEFAULT_ACCURACY) -> dict:
     """Approximate quantiles (values from the data, rank error at most k/accuracy), one pass."""

@@ -14,7 +14,7 @@ from retentia.operators.preprocess import feature_value_exprs, fit_preprocessing
 from retentia.operators.quantiles import approx_quantiles
 from retentia.operators.snapshots import current_rows
 from retentia.plans.sqltext import CURRENT, CURRENT_FULL, FLAT, SEGMENTED
-from retentia.session import run_folder
+from retentia.session import materialize, run_folder
 from retentia.sources import store
 from retentia.sources.tables import read_extract
 
@@ -62,7 +62,7 @@ def impute_numeric_median(spark, base_dir, fills_folder: str | None = None):
 
     The fill values are kept (written) for scoring.
     """
-    df = current_inputs(spark, base_dir).select(C.ID, *C.NUMERIC_INPUTS)
+    df = materialize(current_inputs(spark, base_dir).select(C.ID, *C.NUMERIC_INPUTS))
     fills = E.medians(df, C.NUMERIC_INPUTS)
     _keep_fills(spark, fills, fills_folder or f"{run_folder(spark, 'median_fills')}/fills")
     return E.fill_values(df, fills).select(C.ID, *[F.col(c).cast("double").alias(c) for c in C.NUMERIC_INPUTS])
@@ -70,7 +70,7 @@ def impute_numeric_median(spark, base_dir, fills_folder: str | None = None):
 
 def impute_categorical_mode(spark, base_dir, fills_folder: str | None = None):
     """Fill missing raw categoricals with each column's most frequent value over current customers."""
-    df = current_customers(spark, base_dir).select(C.ID, *C.RAW_CATEGORICALS)
+    df = materialize(current_customers(spark, base_dir).select(C.ID, *C.RAW_CATEGORICALS))
     fills = E.modes(E.level_counts(df, C.RAW_CATEGORICALS))
     _keep_fills(spark, fills, fills_folder or f"{run_folder(spark, 'mode_fills')}/fills")
     return E.fill_values(df, fills)
@@ -83,7 +83,7 @@ def _keep_fills(spark: SparkSession, fills: dict, folder: str) -> None:
 
 def one_hot_encode_categoricals(spark, base_dir):
     """Long one-hot table: (customer, column, level) indicators, first level of each column dropped."""
-    df = current_inputs(spark, base_dir).select(C.ID, *C.ENCODED_CATEGORICALS)
+    df = materialize(current_inputs(spark, base_dir).select(C.ID, *C.ENCODED_CATEGORICALS))
     levels = E.sorted_levels(E.level_counts(df, C.RAW_CATEGORICALS))
     levels["tenure_group"] = list(C.TENURE_GROUP_LEVELS)
     cells = E.one_hot_cells({c: levels[c] for c in C.ENCODED_CATEGORICALS})
@@ -96,7 +96,7 @@ def one_hot_encode_categoricals(spark, base_dir):
 def label_encode_categoricals(spark, base_dir):
     """Each categorical value -> its rank among the column's sorted distinct values (NULL as 'nan')."""
     df = current_inputs(spark, base_dir).select(C.ID, *C.ENCODED_CATEGORICALS)
-    df = df.withColumns({c: F.coalesce(F.col(c), F.lit("nan")) for c in C.ENCODED_CATEGORICALS})
+    df = materialize(df.withColumns({c: F.coalesce(F.col(c), F.lit("nan")) for c in C.ENCODED_CATEGORICALS}))
     levels = E.sorted_levels(E.level_counts(df, C.ENCODED_CATEGORICALS))
     return (df.select(C.ID, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), E.label_code(c, levels[c]).cast("int").alias("code"))
@@ -106,7 +106,7 @@ def label_encode_categoricals(spark, base_dir):
 
 def standardize_numerics(spark, base_dir):
     """(x - mean) / population deviation per numeric model input over current customers."""
-    df = current_inputs(spark, base_dir).select(C.ID, *C.NUMERIC_INPUTS)
+    df = materialize(current_inputs(spark, base_dir).select(C.ID, *C.NUMERIC_INPUTS))
     stats = E.scaling_stats(df, C.NUMERIC_INPUTS)
     cells = []
     for c in C.NUMERIC_INPUTS:
@@ -118,7 +118,7 @@ def standardize_numerics(spark, base_dir):
 
 def preprocess_for_training(spark, base_dir):
     """Labelled current customers -> full model input, one row per customer and feature."""
-    df = labelled(current_inputs(spark, base_dir))
+    df = materialize(labelled(current_inputs(spark, base_dir)))
     state = fit_preprocessing(df)
     values = feature_value_exprs(state)
     return (df.select(C.ID, "label", F.explode(F.array(*[
@@ -136,7 +136,7 @@ def project_features_and_label(spark, base_dir):
 
 def approx_median_imputation(spark, base_dir, accuracy: int = 10000):
     """Approximate-median fill values of the numeric inputs, with exact counts of values filled."""
-    df = current_inputs(spark, base_dir).select(*C.NUMERIC_INPUTS)
+    df = materialize(current_inputs(spark, base_dir).select(*C.NUMERIC_INPUTS))
     q = approx_quantiles(df, C.NUMERIC_INPUTS, [0.5], accuracy)
     missing = df.agg(*[F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).alias(c)
                        for c in C.NUMERIC_INPUTS]).first()
@@ -149,7 +149,7 @@ def approx_median_imputation(spark, base_dir, accuracy: int = 10000):
 
 def stratified_holdout_split(spark, base_dir, test_share: float = C.TEST_SHARE, seed: int = C.SPLIT_SEED):
     """Labelled current customers split into train and an exactly stratified test share."""
-    df = labelled(current_customers(spark, base_dir)).select(C.ID, F.col("label").cast("int").alias("label"))
+    df = materialize(labelled(current_customers(spark, base_dir)).select(C.ID, F.col("label").cast("int").alias("label")))
     return splitting.stratified_split(df, C.ID, "label", test_share, seed).select(C.ID, "label", "split")
 
 
@@ -164,7 +164,7 @@ def split_summary(spark, base_dir):
 
 def random_holdout_split(spark, base_dir, test_share: float = C.TEST_SHARE, seed: int = C.SPLIT_SEED):
     """Current customers with a lifetime value split into train and a seeded random test share."""
-    df = with_ltv(current_customers(spark, base_dir)).filter(F.col("total_ltv").isNotNull()).select(C.ID)
+    df = materialize(with_ltv(current_customers(spark, base_dir)).filter(F.col("total_ltv").isNotNull()).select(C.ID))
     return splitting.random_split(df, C.ID, test_share, seed).select(C.ID, "split")
 
 
@@ -174,7 +174,8 @@ LTV_COLUMNS = ["historical_ltv", "expected_total_tenure", "remaining_tenure", "p
 
 
 def customer_ltv(spark, base_dir) -> DataFrame:
-    return with_ltv(current_customers(spark, base_dir)).select(C.ID, *LTV_COLUMNS)
+    """Contract-based lifetime value of current customers, materialised for the passes that follow."""
+    return materialize(with_ltv(current_customers(spark, base_dir)).select(C.ID, *LTV_COLUMNS))
 
 
 def ltv_segment_report(spark, base_dir, output: str | None = None):

@@ -10,9 +10,9 @@ from retentia import config as C
 from retentia.functions.labels import risk_level
 from retentia.operators import linear, segments
 from retentia.operators.customers import with_ltv
-from retentia.plans.customers import current_inputs, customer_ltv
+from retentia.plans.customers import current_inputs
 from retentia.plans.sqltext import CURRENT_FULL, RISK, SEGMENTED
-from retentia.session import run_folder
+from retentia.session import materialize, run_folder
 from retentia.sources import store
 from retentia.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def score_churn_probability(spark, base_dir, model: str = C.DEFAULT_LINEAR_MODEL
 
 def linear_attributions(spark, base_dir, model: str = C.DEFAULT_LINEAR_MODEL) -> DataFrame:
     """Per-customer, per-term contributions relative to the average current customer (log-odds)."""
-    contrib, _ = linear.attributions(current_inputs(spark, base_dir), model_weights(spark, base_dir, model))
+    contrib, _ = linear.attributions(materialize(current_inputs(spark, base_dir)), model_weights(spark, base_dir, model))
     return contrib
 
 
@@ -40,7 +40,7 @@ def _ranked_importance(df: DataFrame, weights: dict, means: dict) -> DataFrame:
 
 def attribution_importance(spark, base_dir, model: str = C.DEFAULT_LINEAR_MODEL, top: int = 20) -> DataFrame:
     """The terms with the largest mean absolute contribution, ranked."""
-    df = current_inputs(spark, base_dir)
+    df = materialize(current_inputs(spark, base_dir))
     weights = model_weights(spark, base_dir, model)
     _, means = linear.attributions(df, weights)
     ranked = _ranked_importance(df, weights, means).filter(F.col("rank") <= top)
@@ -52,7 +52,7 @@ def explain_churn_scores(spark, base_dir, model: str = C.DEFAULT_LINEAR_MODEL, o
 
     The per-customer contribution table is written as a side output.
     """
-    df = current_inputs(spark, base_dir)
+    df = materialize(current_inputs(spark, base_dir))
     weights = model_weights(spark, base_dir, model)
     contrib, means = linear.attributions(df, weights)
     store.write(contrib, f"{output or run_folder(spark, 'explanations')}/contributions")
@@ -64,9 +64,8 @@ def retention_target_list(spark, base_dir, k: int = 1000, model: str = C.DEFAULT
 
     A top-k: every partition keeps its own k best rows before one task merges them.
     """
-    df = current_inputs(spark, base_dir).filter(F.col("Churn") == "No")
-    df = with_ltv(df)
-    scored = linear.score(df, model_weights(spark, base_dir, model)).join(df.select(C.ID, "total_ltv"), C.ID)
+    df = with_ltv(current_inputs(spark, base_dir).filter(F.col("Churn") == "No"))
+    scored = linear.with_score(df, model_weights(spark, base_dir, model))
     scored = (scored.filter(F.col("total_ltv").isNotNull())
               .withColumn("value_at_risk", F.col("churn_probability") * F.col("total_ltv")))
     top = scored.orderBy(F.col("value_at_risk").desc(), F.col(C.ID).asc()).limit(k)
@@ -77,10 +76,10 @@ def retention_target_list(spark, base_dir, k: int = 1000, model: str = C.DEFAULT
 
 def risk_by_ltv_segment(spark, base_dir, model: str = C.DEFAULT_LINEAR_MODEL) -> DataFrame:
     """Current customers by churn risk band and value segment."""
-    df = current_inputs(spark, base_dir)
-    scores = linear.score(df, model_weights(spark, base_dir, model))
-    seg = segments.quantile_segments(customer_ltv(spark, base_dir)).select(C.ID, "total_ltv", "ltv_segment")
-    both = scores.join(seg, C.ID).withColumn("risk_level", risk_level(F.col("churn_probability")))
+    df = materialize(with_ltv(current_inputs(spark, base_dir)))
+    scored = linear.with_score(df, model_weights(spark, base_dir, model))
+    both = (segments.quantile_segments(scored.select(C.ID, "churn_probability", "total_ltv"))
+            .withColumn("risk_level", risk_level(F.col("churn_probability"))))
     return (both.groupBy("risk_level", "ltv_segment")
             .agg(F.count(F.lit(1)).alias("customers"), F.avg("churn_probability").alias("avg_churn_probability"),
                  F.sum("total_ltv").alias("sum_total_ltv")))

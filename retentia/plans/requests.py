@@ -11,7 +11,7 @@ from retentia.functions.features import feature_exprs
 from retentia.functions.labels import predicted_class, risk_level, sigmoid
 from retentia.functions.ltv import flat_horizon_ltv, value_tier
 from retentia.operators import linear
-from retentia.sources.requests import (BATCH_ENDPOINT, dedupe_requests, record_rows, typed_record,
+from retentia.sources.requests import (BATCH_ENDPOINT, dedupe_requests, record_rows, typed_records,
                                        with_payload_records)
 from retentia.sources.tables import read_requests, read_table
 
@@ -72,7 +72,7 @@ def batch_request_summary(spark, base_dir, model: str = C.DEFAULT_LINEAR_MODEL)
 
 
 def summarise_batches(batches: DataFrame, weights: dict[str, float]) -> DataFrame:
-    typed = F.transform("_records", typed_record)
+    typed = typed_records(F.col("_records"))
     scored = F.transform(typed, lambda r: F.struct(
         (F.size(r.getField("errors")) == 0).alias("ok"),
         sigmoid(record_logit(lambda n: r.getField(n), weights)).alias("p")))

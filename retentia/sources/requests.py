@@ -8,9 +8,9 @@ checked with native expressions (no Python per row).
 * ``/predict/batch``: the payload must be an object whose ``customers`` member is an array;
   its elements are records 0, 1, ...  A non-object element has every field missing.
 
-``typed_record`` turns one record into a struct of the 19 typed scoring fields plus ``errors``
-(the names of fields breaking a rule, sorted); it is used both on exploded rows and inside
-``F.transform`` over a whole batch, where it needs no shuffle.
+``typed_records`` turns a payload's records into structs of the 19 typed scoring fields plus
+``errors`` (the names of fields breaking a rule, sorted), inside the payload's own array, so it
+needs no shuffle; exploding that array gives one row per record.
 """
 
 from __future__ import annotations
@@ -48,39 +48,51 @@ def with_payload_records(requests: DataFrame) -> DataFrame:
             .drop("_v"))
 
 
-def _field(rec: Column, name: str) -> Column:
-    return F.try_variant_get(rec, f"$.{name}", "variant")
+# All 19 fields of a record as VARIANT values: one pass over the JSON object per record.
+RECORD_VARIANTS = "struct<" + ",".join(f"`{name}`:variant" for name, _ in C.SCORING_FIELDS) + ">"
+_NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def typed_record(rec: Column) -> Column:
-    """Struct of the 19 typed scoring fields and ``errors`` (array of field names, ascending)."""
-    values = {}
-    errors = []
+def record_fields(rec: Column) -> Column:
+    """Stage 1: the record's fields as VARIANT values (all NULL when it is not an object)."""
+    return F.try_variant_get(rec, "$", RECORD_VARIANTS)
+
+
+def field_parts(fields: Column) -> Column:
+    """Stage 2: per field, its JSON kind, its text (JSON strings only) and its number (JSON numbers)."""
+    parts = []
+    for name, _ in C.SCORING_FIELDS:
+        f = fields.getField(name)
+        kind = F.schema_of_variant(f)
+        parts.append(F.struct(
+            kind.alias("kind"),
+            F.try_variant_get(f, "$", "string").alias("text"),
+            F.try_variant_get(f, "$", "double").alias("num"),
+        ).alias(name))
+    return F.struct(*parts)
+
+
+def typed_fields(parts: Column) -> Column:
+    """Stage 3: typed values of the 19 fields and ``errors`` (names of fields breaking a rule)."""
+    values, errors = {}, []
     for name, kind in C.SCORING_FIELDS:
-        f = _field(rec, name)
-        j = F.to_json(f)
-        present = j.isNotNull() & (j != F.lit("null"))
-        is_str = j.startswith('"')
-        is_num = j.rlike(r"^-?[0-9]")
-        text = F.when(is_str, F.variant_get(f, "$", "string"))
+        p = parts.getField(name)
+        k = p.getField("kind")
+        is_str = k == "STRING"
+        is_num = k.rlike(_NUMERIC_KINDS)
+        text = F.when(is_str, p.getField("text"))
         if kind == "string":
             val = text
-            bad = ~F.coalesce(present & is_str, F.lit(False))
+            bad = ~F.coalesce(is_str, F.lit(False))
         elif kind == "int":
-            d = F.when(is_num, F.variant_get(f, "$", "double"))
-            from_num = F.when((d == F.floor(d)) & (d >= INT_MIN) & (d <= INT_MAX), d.cast("int"))
+            d = F.when(is_num, p.getField("num"))
             t = strip_spaces(text)
-            from_text = F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
-            val = F.coalesce(from_num, from_text)
-            bad = val.isNull()
-            if name == "SeniorCitizen":
-                bad = bad | ~val.isin(0, 1)
-            else:
-                bad = bad | (val < 0)
+            val = F.coalesce(F.when((d == F.floor(d)) & (d >= INT_MIN) & (d <= INT_MAX), d.cast("int")),
+                             F.when(t.rlike(INTEGER_TEXT), t.try_cast("int")))
+            bad = val.isNull() | (~val.isin(0, 1) if name == "SeniorCitizen" else (val < 0))
         else:
             t = strip_spaces(text)
-            from_text = F.when(t.rlike(DECIMAL_TEXT), t.cast("double"))
-            val = F.coalesce(F.when(is_num, F.variant_get(f, "$", "double")), from_text)
+            val = F.coalesce(F.when(is_num, p.getField("num")), F.when(t.rlike(DECIMAL_TEXT), t.cast("double")))
             bad = val.isNull() | (val < 0)
         values[name] = val
         errors.append(F.when(F.coalesce(bad, F.lit(True)), F.lit(name)))
@@ -88,15 +100,22 @@ def typed_record(rec: Column) -> Column:
                     F.array_sort(F.array_compact(F.array(*errors))).alias("errors"))
 
 
+def typed_records(records: Column) -> Column:
+    """Array of records -> array of typed record structs (see ``typed_fields``).
+
+    The three stages run as successive ``transform``s, so every stage is computed once per
+    record and the next one reads its result instead of re-deriving it.
+    """
+    return F.transform(F.transform(F.transform(records, record_fields), field_parts), typed_fields)
+
+
 def record_rows(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per record of each accepted payload: keys, ``record_index``, typed fields,
     ``errors`` and ``valid``.  Requests must already be de-duplicated."""
     keep = keep or ["request_id", "endpoint"]
     parsed = with_payload_records(requests).filter(F.col("_status") == "ok")
-    exploded = parsed.select(*keep, F.posexplode("_records").alias("record_index", "_rec"))
-    return (exploded.select(*keep, F.col("record_index").cast("int").alias("record_index"),
-                            typed_record(F.col("_rec")).alias("_r"))
-            .select(*keep, "record_index", "_r.*")
+    exploded = parsed.select(*keep, F.posexplode(typed_records(F.col("_records"))).alias("record_index", "_r"))
+    return (exploded.select(*keep, F.col("record_index").cast("int").alias("record_index"), "_r.*")
             .withColumn("valid", F.size("errors") == 0))
 
 

@@ -29,7 +29,7 @@ from retentia import config as C
 from retentia.functions.labels import predicted_class, risk_level, sigmoid
 from retentia.plans.requests import flat_ltv_answers, record_logit
 from retentia.sources import store
-from retentia.sources.requests import BATCH_ENDPOINT, record_rows, typed_record, with_payload_records
+from retentia.sources.requests import BATCH_ENDPOINT, record_rows, typed_records, with_payload_records
 from retentia.sources.tables import REQUEST_SCHEMA
 
 OUTCOME_FIELDS = [
@@ -70,7 +70,7 @@ def request_outcomes(requests: DataFrame, weights: dict[str, float], kinds=("sco
     * ``summary``: per batch request, records received and rejected, churners and mean probability.
     """
     reqs = with_payload_records(requests)
-    typed = F.transform("_records", typed_record)
+    typed = typed_records(F.col("_records"))
 
     def per_record(r, i):
         ok = F.size(r.getField("errors")) == 0
