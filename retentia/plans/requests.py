@@ -115,3 +115,70 @@ def churn_answers(records: DataFrame, weights: dict[str, float]) -> DataFrame:
     return (records.withColumn("churn_probability", p)
             .withColumn("churn_prediction", predicted_class(F.col("churn_probability")))
             .withColumn("risk_level", risk_level(F.col("churn_probability"))))
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return ------------------------------
+
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+
+def _typed_sql(name: str, kind: str) -> str:
+    t = f"json_type(rec, '$.{name}')"
+    s = f"json_extract_string(rec, '$.{name}')"
+    if kind == "string":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN {s} END"
+    if kind == "int":
+        d = f"CAST(json_extract(rec, '$.{name}') AS DOUBLE)"
+        return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(rec, '$.{name}') AS INTEGER) "
+                f"WHEN {t} = 'DOUBLE' AND {d} = floor({d}) THEN TRY_CAST({d} AS INTEGER) "
+                f"WHEN {t} = 'VARCHAR' AND regexp_matches(trim({s}), '^[+-]?[0-9]+$') THEN TRY_CAST(trim({s}) AS INTEGER) END")
+    return (f"CASE WHEN {t} IN {_NUMBER_TYPES} THEN CAST(json_extract(rec, '$.{name}') AS DOUBLE) "
+            f"WHEN {t} = 'VARCHAR' AND regexp_matches(trim({s}), '{_DECIMAL}') THEN CAST(trim({s}) AS DOUBLE) END")
+
+
+def _rule_sql(name: str, kind: str) -> str:
+    v = f"v_{name}"
+    if kind == "string":
+        return f"CASE WHEN {v} IS NULL THEN '{name}' END"
+    if name == "SeniorCitizen":
+        return f"CASE WHEN {v} IS NULL OR {v} NOT IN (0, 1) THEN '{name}' END"
+    return f"CASE WHEN {v} IS NULL OR {v} < 0 THEN '{name}' END"
+
+
+_FIELDS = [(n, k) for n, k in C.SCORING_FIELDS]
+
+PAYLOAD_RECORDS_SQL = f"""
+  WITH r AS (SELECT request_id, any_value(endpoint) AS endpoint, any_value(client_id) AS client_id,
+                    any_value(received_at) AS received_at, any_value(payload) AS payload
+             FROM score_requests GROUP BY request_id),
+  v AS (SELECT *, json_valid(payload) AS ok FROM r),
+  single AS (SELECT request_id, endpoint, client_id, received_at, 0 AS record_index, CAST(payload AS JSON) AS rec
+             FROM v WHERE ok AND endpoint IN ('/predict', '/predict/ltv') AND json_type(payload) = 'OBJECT'),
+  arrays AS (SELECT request_id, endpoint, client_id, received_at,
+                    CAST(json_extract(payload, '$.customers') AS JSON[]) AS arr FROM v
+             WHERE ok AND endpoint = '/predict/batch' AND json_type(payload) = 'OBJECT'
+               AND json_type(payload, '$.customers') = 'ARRAY'),
+  batch AS (SELECT request_id, endpoint, client_id, received_at, CAST(i - 1 AS INTEGER) AS record_index, arr[i] AS rec
+            FROM arrays, range(1, len(arr) + 1) t(i)),
+  recs AS (SELECT * FROM single UNION ALL SELECT * FROM batch),
+  typed AS (SELECT request_id, endpoint, client_id, received_at, record_index, """ + ", ".join(
+    f"{_typed_sql(n, k)} AS v_{n}" for n, k in _FIELDS) + """ FROM recs),
+  checked AS (SELECT *, list_sort([e FOR e IN [""" + ", ".join(_rule_sql(n, k) for n, k in _FIELDS) + """]
+                                   IF e IS NOT NULL]) AS errors FROM typed)"""
+
+PARSED_RECORDS_SQL = (PAYLOAD_RECORDS_SQL + " SELECT request_id, endpoint, record_index, "
+                      + ", ".join(f"v_{n} AS {n}" for n, _ in _FIELDS) + " FROM checked")
+
+RECORD_VALIDATION_SQL = (PAYLOAD_RECORDS_SQL + " SELECT request_id, record_index, len(errors) = 0 AS valid, "
+                         "errors FROM checked")
+
+FLAT_LTV_ANSWERS_SQL = (PAYLOAD_RECORDS_SQL + """
+  SELECT request_id, round(v_MonthlyCharges * greatest(36 - v_tenure, 0), 2) AS predicted_ltv,
+         CASE WHEN v_MonthlyCharges * greatest(36 - v_tenure, 0) >= 3000 THEN 'High Value'
+              WHEN v_MonthlyCharges * greatest(36 - v_tenure, 0) >= 1000 THEN 'Medium Value' ELSE 'Low Value' END
+         AS ltv_segment, 'flat_36_month' AS ltv_method
+  FROM checked WHERE endpoint = '/predict/ltv' AND len(errors) = 0""")
+
+STREAMED_LTV_ANSWERS_SQL = FLAT_LTV_ANSWERS_SQL.replace(
+    "SELECT request_id, round(", "SELECT request_id, client_id, CAST(received_at AS TIMESTAMP) AS received_at, round(")
