@@ -68,21 +68,24 @@ def request_outcomes(requests: DataFrame, weights: dict[str, float], kinds=("sco
     * ``score``: a valid record with churn probability, class and risk band;
     * ``reject``: an unparseable payload or bad shape (record_index -1) or an invalid record;
     * ``summary``: per batch request, records received and rejected, churners and mean probability.
+
+    Each stage is its own column, so the typed and scored records are computed once per request
+    and the outcome and summary expressions only read them.
     """
     reqs = with_payload_records(requests)
-    typed = typed_records(F.col("_records"))
-
-    def per_record(r, i):
-        ok = F.size(r.getField("errors")) == 0
-        p = sigmoid(record_logit(lambda n: r.getField(n), weights))
-        return F.when(ok, _outcome(kind=F.lit("score"), record_index=i, churn_probability=p,
-                                   churn_prediction=predicted_class(p), risk_level=risk_level(p))) \
-            .otherwise(_outcome(kind=F.lit("reject"), record_index=i, reason=F.lit("invalid_record"),
-                                errors=r.getField("errors")))
-
-    records = F.transform(F.col("_typed"), per_record)
-    probs = F.transform(F.filter(records, lambda o: o.getField("kind") == "score"),
-                        lambda o: o.getField("churn_probability"))
+    scored = F.transform(typed_records(F.col("_records")), lambda r, i: F.struct(
+        i.alias("i"), (F.size(r.getField("errors")) == 0).alias("ok"), r.getField("errors").alias("errors"),
+        sigmoid(record_logit(lambda n: r.getField(n), weights)).alias("p")))
+
+    def per_record(s):
+        p = s.getField("p")
+        return F.when(s.getField("ok"), _outcome(kind=F.lit("score"), record_index=s.getField("i"),
+                                                 churn_probability=p, churn_prediction=predicted_class(p),
+                                                 risk_level=risk_level(p))) \
+            .otherwise(_outcome(kind=F.lit("reject"), record_index=s.getField("i"), reason=F.lit("invalid_record"),
+                                errors=s.getField("errors")))
+
+    probs = F.col("_probs")
     summary = _outcome(
         kind=F.lit("summary"), total_customers=F.size("_records"),
         rejected_records=F.size("_records") - F.size(probs),
@@ -92,10 +95,12 @@ def request_outcomes(requests: DataFrame, weights: dict[str, float], kinds=("sco
                                      F.aggregate(probs, F.lit(0.0), lambda a, p: a + p) / F.size(probs)))
     bad = F.array(_outcome(kind=F.lit("reject"), record_index=F.lit(-1), reason=F.col("_status"),
                            errors=F.array().cast("array<string>")))
+    records = F.transform(F.col("_scored"), per_record)
     all_out = F.when(F.col("_status") != "ok", bad).otherwise(
         F.when(F.col("endpoint") == BATCH_ENDPOINT, F.concat(records, F.array(summary))).otherwise(records))
     kept = F.filter(all_out, lambda o: o.getField("kind").isin(*kinds))
-    return (reqs.withColumn("_typed", typed)
+    return (reqs.withColumn("_scored", scored)
+            .withColumn("_probs", F.transform(F.filter("_scored", lambda s: s.getField("ok")), lambda s: s.getField("p")))
             .select("request_id", "client_id", "received_at", "endpoint", F.explode(kept).alias("o"))
             .select("request_id", "client_id", "received_at", "endpoint", "o.*"))
 
@@ -140,3 +145,9 @@ def read_batch_summaries(spark: SparkSession, sink: str) -> DataFrame:
     return read_outcomes(spark, sink, "summary").select(
         "request_id", "client_id", "total_customers", "rejected_records", "high_risk_count",
         "high_band_count", "avg_churn_probability")
+
+
+def batch_outcomes(requests: DataFrame, weights: dict[str, float], kinds=("score", "reject", "summary")) -> DataFrame:
+    """The same outcomes computed in one batch over a whole request table (the stream's law)."""
+    from retentia.sources.requests import dedupe_requests
+    return request_outcomes(dedupe_requests(requests), weights, kinds)
