@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from retentia import config as C
 from retentia.functions.labels import risk_level
 from retentia.operators import evaluation as V
+from retentia.operators.joins import bounded_broadcast
 from retentia.plans.sqltext import RISK
 from retentia.session import run_folder
 from retentia.sources import store
@@ -43,7 +44,7 @@ def _metrics(spark, base_dir, threshold=None) -> DataFrame:
     scores = _scores(spark, base_dir)
     if threshold is None:
         cat = _catalog(spark, base_dir).select(F.col("model_name").alias("_m"), "decision_threshold")
-        scores = (scores.join(F.broadcast(cat), scores["model_name"] == cat["_m"], "left")
+        scores = (scores.join(bounded_broadcast(cat), scores["model_name"] == cat["_m"], "left")
                   .withColumn("_t", F.coalesce(F.col("decision_threshold"), F.lit(C.DECISION_THRESHOLD)))
                   .drop("_m", "decision_threshold"))
         t = F.col("_t")
