@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from retentia.functions.ltv import flat_horizon_ltv
 from retentia.operators import encoding as E
 from retentia.operators import profiling, segments, splitting
 from retentia.operators.customers import labelled, with_ltv, with_model_numbers
-from retentia.operators.preprocess import feature_value_exprs, fit_preprocessing
+from retentia.operators.preprocess import ChurnPreprocessorModel, feature_value_exprs, fit_preprocessing
 from retentia.operators.quantiles import approx_quantiles
 from retentia.operators.snapshots import current_rows
 from retentia.plans.sqltext import CURRENT, CURRENT_FULL, FLAT, SEGMENTED
@@ -81,11 +83,18 @@ def _keep_fills(spark: SparkSession, fills: dict, folder: str) -> None:
     store.write(spark.createDataFrame(rows, "column string, fill_value string").coalesce(1), folder)
 
 
+def _keep_levels(spark: SparkSession, levels: dict[str, list[str]], folder: str) -> None:
+    """Write each column's ordered level list (the vocabulary scoring must reuse)."""
+    rows = [(c, i, v) for c, lv in levels.items() for i, v in enumerate(lv)]
+    store.write(spark.createDataFrame(rows, "column string, position int, level string").coalesce(1), folder)
+
+
 def one_hot_encode_categoricals(spark, base_dir):
     """Long one-hot table: (customer, column, level) indicators, first level of each column dropped."""
     df = materialize(current_inputs(spark, base_dir).select(C.ID, *C.ENCODED_CATEGORICALS))
     levels = E.sorted_levels(E.level_counts(df, C.RAW_CATEGORICALS))
     levels["tenure_group"] = list(C.TENURE_GROUP_LEVELS)
+    _keep_levels(spark, levels, f"{run_folder(spark, 'one_hot_levels')}/levels")
     cells = E.one_hot_cells({c: levels[c] for c in C.ENCODED_CATEGORICALS})
     return (df.select(C.ID, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.lit(lv).alias("level"), F.lit(name).alias("feature"),
@@ -98,6 +107,7 @@ def label_encode_categoricals(spark, base_dir):
     df = current_inputs(spark, base_dir).select(C.ID, *C.ENCODED_CATEGORICALS)
     df = materialize(df.withColumns({c: F.coalesce(F.col(c), F.lit("nan")) for c in C.ENCODED_CATEGORICALS}))
     levels = E.sorted_levels(E.level_counts(df, C.ENCODED_CATEGORICALS))
+    _keep_levels(spark, levels, f"{run_folder(spark, 'label_codes')}/codes")
     return (df.select(C.ID, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), E.label_code(c, levels[c]).cast("int").alias("code"))
         for c in C.ENCODED_CATEGORICALS])).alias("x"))
@@ -108,6 +118,9 @@ def standardize_numerics(spark, base_dir):
     """(x - mean) / population deviation per numeric model input over current customers."""
     df = materialize(current_inputs(spark, base_dir).select(C.ID, *C.NUMERIC_INPUTS))
     stats = E.scaling_stats(df, C.NUMERIC_INPUTS)
+    store.write(spark.createDataFrame([(c, m, s) for c, (m, s) in stats.items()],
+                                      "column string, mean double, deviation double").coalesce(1),
+                f"{run_folder(spark, 'scaling')}/stats")
     cells = []
     for c in C.NUMERIC_INPUTS:
         m, s = stats[c]
@@ -120,6 +133,8 @@ def preprocess_for_training(spark, base_dir):
     """Labelled current customers -> full model input, one row per customer and feature."""
     df = materialize(labelled(current_inputs(spark, base_dir)))
     state = fit_preprocessing(df)
+    ChurnPreprocessorModel(state=json.dumps(state)).write().save(
+        store.new_generation(f"{run_folder(spark, 'preprocessing')}/stage"))
     values = feature_value_exprs(state)
     return (df.select(C.ID, "label", F.explode(F.array(*[
         F.struct(F.lit(name).alias("feature"), v.alias("value")) for name, v in values])).alias("x"))
@@ -344,3 +359,28 @@ FLAT_VS_CONTRACT_LTV_ERRORS_SQL = CURRENT_FULL + f"""
   , p AS (SELECT total_ltv AS y, {FLAT} AS p FROM c2 WHERE total_ltv IS NOT NULL AND {FLAT} IS NOT NULL)
   SELECT count(*) AS rows, avg(abs(p - y)) AS mae, sqrt(avg((p - y) * (p - y))) AS rmse,
          CASE WHEN var_pop(y) <> 0 THEN 1 - avg((p - y) * (p - y)) / var_pop(y) END AS r2 FROM p"""
+
+_FLAGS = ["is_long_term", "has_premium_support", "is_autopay", "has_streaming"]
+_LAB = CURRENT_FULL + ", l AS (SELECT customerID, CASE WHEN Churn = 'Yes' THEN 1 ELSE 0 END AS label, " + ", ".join(
+    f"CAST({'tf' if c == 'TotalCharges' else 'm' if c == 'MonthlyCharges' else c} AS DOUBLE) AS {c}" for c in _NUMS
+) + ", " + ", ".join(_FLAGS + _CATS + ["tenure_group"]) + " FROM c2 WHERE Churn IN ('Yes', 'No'))"
+
+PREPROCESSED_INPUT_SQL = (
+    _LAB + ", med AS (SELECT " + ", ".join(f"median({c}) AS {c}" for c in _NUMS) + " FROM l), "
+    "imp AS (SELECT l.customerID, l.label, " + ", ".join(f"coalesce(l.{c}, med.{c}) AS {c}" for c in _NUMS) + ", "
+    + ", ".join(f"l.{c}" for c in _FLAGS) + ", " + ", ".join(
+        f"coalesce(l.{c}, (SELECT v FROM (SELECT {c} AS v, count(*) AS k FROM l WHERE {c} IS NOT NULL GROUP BY 1) "
+        f"ORDER BY k DESC, v ASC LIMIT 1)) AS {c}" for c in _CATS) + ", l.tenure_group FROM l, med), "
+    "st AS (SELECT " + ", ".join(
+        f"avg({c}) AS m_{c}, CASE WHEN stddev_pop({c}) = 0 THEN 1 ELSE stddev_pop({c}) END AS s_{c}" for c in _NUMS)
+    + " FROM imp), lv AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS col, v AS level FROM (SELECT DISTINCT {c} AS v FROM l WHERE {c} IS NOT NULL) "
+        f"WHERE v > (SELECT min({c}) FROM l)" for c in _CATS)
+    + " UNION ALL SELECT 'tenure_group', unnest(['6-12m', '12-24m', '24-48m', '48-72m'])) "
+    + " UNION ALL ".join(
+        f"SELECT customerID, label, '{c}' AS feature, ({c} - m_{c}) / s_{c} AS value FROM imp, st" for c in _NUMS)
+    + " UNION ALL " + " UNION ALL ".join(
+        f"SELECT customerID, label, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM imp" for c in _FLAGS)
+    + " UNION ALL SELECT imp.customerID, imp.label, lv.col || '_' || lv.level AS feature, "
+    + "CASE WHEN (CASE lv.col " + " ".join(f"WHEN '{c}' THEN imp.{c}" for c in _CATS + ["tenure_group"])
+    + " END) = lv.level THEN 1.0 ELSE 0.0 END AS value FROM imp, lv")

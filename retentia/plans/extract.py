@@ -213,6 +213,9 @@ def ingest_customer_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the extract into a fresh stored table and return the stored rows."""
     run = run_folder(spark, "ingest")
     res = ingest(spark, read_extract(spark, base_dir), f"{run}/customers", f"{run}/fallback_csv", f"{run}/profile")
+    store.write(spark.createDataFrame([(res["sink"], res["path"], res["rows_in"], res["rows_stored"])],
+                                      "sink string, path string, rows_in bigint, rows_stored bigint").coalesce(1),
+                f"{run}/load_report", fmt="json")
     if res["sink"] == "csv":
         return csv_io.read_csv_folder(spark, f"{run}/fallback_csv", clean_extract(read_extract(spark, base_dir)).schema)
     return spark.read.parquet(res["path"])

@@ -182,3 +182,34 @@ FLAT_LTV_ANSWERS_SQL = (PAYLOAD_RECORDS_SQL + """
 
 STREAMED_LTV_ANSWERS_SQL = FLAT_LTV_ANSWERS_SQL.replace(
     "SELECT request_id, round(", "SELECT request_id, client_id, CAST(received_at AS TIMESTAMP) AS received_at, round(")
+
+_SERVICES = ["PhoneService", "MultipleLines", "InternetService", "OnlineSecurity", "OnlineBackup",
+             "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies"]
+_RECORD_FEATURES = (
+    "CASE WHEN v_tenure > 0 THEN coalesce(v_TotalCharges, 0.0) / v_tenure ELSE v_MonthlyCharges END AS avg_monthly_charge, "
+    "CASE WHEN v_tenure BETWEEN 0 AND 6 THEN '0-6m' WHEN v_tenure BETWEEN 7 AND 12 THEN '6-12m' "
+    "WHEN v_tenure BETWEEN 13 AND 24 THEN '12-24m' WHEN v_tenure BETWEEN 25 AND 48 THEN '24-48m' "
+    "WHEN v_tenure BETWEEN 49 AND 72 THEN '48-72m' END AS tenure_group, "
+    "CASE WHEN v_tenure > 24 THEN 1 ELSE 0 END AS is_long_term, ("
+    + " + ".join(f"CASE WHEN v_{c} IN ('Yes', 'Fiber optic', 'DSL') THEN 1 ELSE 0 END" for c in _SERVICES)
+    + ") AS total_services, "
+    "CASE WHEN v_OnlineSecurity = 'Yes' AND v_TechSupport = 'Yes' THEN 1 ELSE 0 END AS has_premium_support, "
+    "CASE WHEN v_tenure > 0 THEN v_MonthlyCharges / v_tenure ELSE v_MonthlyCharges END AS charge_tenure_ratio, "
+    "CASE WHEN contains(lower(v_PaymentMethod), 'automatic') THEN 1 ELSE 0 END AS is_autopay, "
+    "CASE WHEN v_StreamingTV = 'Yes' OR v_StreamingMovies = 'Yes' THEN 1 ELSE 0 END AS has_streaming")
+_DERIVED = ["avg_monthly_charge", "charge_tenure_ratio", "total_services", "is_long_term", "has_premium_support",
+            "is_autopay", "has_streaming"]
+_TERM_OF_RECORD = (
+    "CASE " + " ".join(f"WHEN w.term = '{c}' THEN coalesce(CAST(f.v_{c} AS DOUBLE), 0.0)"
+                       for c in ["tenure", "MonthlyCharges", "TotalCharges", "SeniorCitizen"])
+    + " " + " ".join(f"WHEN w.term = '{c}' THEN coalesce(CAST(f.{c} AS DOUBLE), 0.0)" for c in _DERIVED)
+    + " WHEN position('=' IN w.term) > 0 THEN CASE WHEN (CASE split_part(w.term, '=', 1) "
+    + " ".join(f"WHEN '{n}' THEN CAST(f.v_{n} AS VARCHAR)" for n, _ in _FIELDS)
+    + " WHEN 'tenure_group' THEN f.tenure_group"
+    + " END) = substr(w.term, position('=' IN w.term) + 1) THEN 1.0 ELSE 0.0 END ELSE 0.0 END")
+
+ALIGNED_TERMS_SQL = (PAYLOAD_RECORDS_SQL + f""",
+  f AS (SELECT *, {_RECORD_FEATURES} FROM checked),
+  w AS (SELECT DISTINCT term FROM churn_model_weights WHERE model_name = 'linear_2026_01' AND term <> '(intercept)')
+  SELECT f.request_id, f.record_index, list({_TERM_OF_RECORD} ORDER BY w.term) AS term_values
+  FROM f, w GROUP BY f.request_id, f.record_index""")

@@ -29,3 +29,9 @@ CASES = [
 def test_matches_reference(spark, request, dataset, job, sql):
     base = request.getfixturevalue(dataset)
     assert_same(job(spark, base), reference(base, sql), rel=1e-7, abs_=1e-7)
+
+
+@pytest.mark.parametrize("dataset", ["sf01", "odd"])
+def test_preprocessed_input(spark, request, dataset):
+    base = request.getfixturevalue(dataset)
+    assert_same(CU.preprocess_for_training(spark, base), reference(base, CU.PREPROCESSED_INPUT_SQL), rel=1e-7, abs_=1e-7)

@@ -88,3 +88,9 @@ def test_record_scores_match_table_scoring(spark, sf01):
     as_table = with_model_numbers(recs.withColumn("customerID", F.concat_ws("/", "request_id", "record_index")))
     via_table = linear.with_score(as_table, weights).select("request_id", "record_index", "churn_probability")
     assert_same(via_records, via_table.toPandas())
+
+
+@pytest.mark.parametrize("dataset", ["sf01", "odd"])
+def test_aligned_terms(spark, request, dataset):
+    base = request.getfixturevalue(dataset)
+    assert_same(RQ.align_to_training_columns(spark, base), reference(base, RQ.ALIGNED_TERMS_SQL))
