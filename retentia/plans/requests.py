@@ -66,8 +66,11 @@ def batch_request_summary(spark, base_dir, model: str = C.DEFAULT_LINEAR_MODEL)
     no group-by and no shuffle; one invalid record never rejects the rest of its batch.
     """
     weights = linear.load_weights(read_table(spark, base_dir, "churn_model_weights"), model)
-    reqs = with_payload_records(dedupe_requests(read_requests(spark, base_dir)))
-    batches = reqs.filter((F.col("endpoint") == BATCH_ENDPOINT) & (F.col("_status") == "ok"))
+    # Copies of a retried request share its endpoint, so filtering before de-duplicating is
+    # exact and lets the filter reach the parquet scan.
+    batch_reqs = read_requests(spark, base_dir).filter(F.col("endpoint") == BATCH_ENDPOINT)
+    reqs = with_payload_records(dedupe_requests(batch_reqs))
+    batches = reqs.filter(F.col("_status") == "ok")
     return summarise_batches(batches, weights)
 
 
@@ -89,7 +92,7 @@ def summarise_batches(batches: DataFrame, weights: dict[str, float]) -> DataFram
 
 def ltv_records(requests: DataFrame) -> DataFrame:
     """Valid record 0 of each distinct '/predict/ltv' request."""
-    ltv = dedupe_requests(requests).filter(F.col("endpoint") == "/predict/ltv")
+    ltv = dedupe_requests(requests.filter(F.col("endpoint") == "/predict/ltv"))
     return record_rows(ltv, ["request_id", "client_id", "received_at"]).filter("valid")
 
 
