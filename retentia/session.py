@@ -71,3 +71,19 @@ def materialize(df: DataFrame) -> DataFrame:
 def cache(df: DataFrame) -> DataFrame:
     """Keep a frame that a few cheap passes reuse; spilled to disk under memory pressure."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def right_sized(df: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
+    """Materialise a training input with about ``rows_per_partition`` rows per partition.
+
+    Iterative learners (boosting runs several jobs per round) pay a per-task cost on every pass,
+    so a small input is packed into few partitions while a large one keeps (or gains) parallelism.
+    """
+    rows = df.count()
+    target = max(1, -(-rows // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    if target < current:
+        df = df.coalesce(target)
+    elif target > current:
+        df = df.repartition(target)
+    return materialize(df)
