@@ -123,3 +123,18 @@ def importance(df: DataFrame, weights: dict[str, float], means: dict[str, float]
 def logit_at_means(weights: dict[str, float], means: dict[str, float]) -> float:
     return weights.get(C.INTERCEPT_TERM, 0.0) + sum(w * means.get(t, 0.0) for t, w in weights.items()
                                                    if t != C.INTERCEPT_TERM)
+
+
+def column_attributions(background: DataFrame, rows: DataFrame, terms: list[tuple[str, object, float]],
+                        id_col: str = C.ID) -> tuple[DataFrame, dict]:
+    """Contributions ``weight * (x - mean x)`` for terms given as (name, value expression, weight).
+
+    Means come from one aggregate over ``background`` (for example the training rows); the
+    contributions are computed for ``rows``.  Returns (long table, {term: mean}).
+    """
+    means_row = background.agg(*[F.avg(x).alias(f"m{i}") for i, (_, x, _) in enumerate(terms)]).first()
+    means = {t: (means_row[f"m{i}"] or 0.0) for i, (t, _, _) in enumerate(terms)}
+    cells = [F.struct(F.lit(t).alias("term"), (F.lit(w) * (x - F.lit(means[t]))).alias("contribution"))
+             for t, x, w in terms]
+    long = rows.select(id_col, F.explode(F.array(*cells)).alias("c")).select(id_col, "c.term", "c.contribution")
+    return long, means

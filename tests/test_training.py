@@ -97,3 +97,29 @@ def test_save_load_roundtrip_and_scoring(spark, sf001):
     row = scored.set_index("customerID").loc[alone.customerID]
     assert row["churn_probability"] == alone.churn_probability and row["predicted_ltv"] == alone.predicted_ltv
     assert isinstance(pd.DataFrame, type)
+
+
+def test_trained_logistic_attributions_add_up(spark, sf001):
+    """Contributions plus the logit at the training means give each test customer's margin."""
+    from pyspark.ml import Pipeline
+    from retentia.operators.linear import column_attributions
+    from retentia.operators.preprocess import ChurnPreprocessor, CustomerFeatures, feature_value_exprs
+    ranked = TR.explain_trained_logistic(spark, sf001).toPandas()
+    assert list(ranked["rank"]) == list(range(1, len(ranked) + 1))
+    assert (ranked["mean_abs_contribution"].diff().dropna() <= 1e-12).all()
+    split = TR.training_split(spark, sf001)
+    train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
+    prep = Pipeline(stages=[CustomerFeatures(), ChurnPreprocessor()]).fit(train)
+    spec = next(s for s in TR.catalog_models(spark, sf001) if s["family"] == "linear")
+    tv = prep.transform(train)
+    w, n = TR.class_weights(tv, spec)
+    model = TR.make_classifier(spec, n).fit(tv.withColumn("w", w))
+    terms = [(name, x, float(c)) for (name, x), c in zip(feature_value_exprs(prep.stages[-1].fitted()),
+                                                         model.coefficients.toArray())]
+    contrib, means = column_attributions(CustomerFeatures().transform(train), CustomerFeatures().transform(test), terms)
+    base = model.intercept + sum(c * means[t] for t, _, c in terms)
+    sums = contrib.groupBy("customerID").agg(F.sum("contribution").alias("s")).toPandas().set_index("customerID")["s"]
+    from pyspark.ml.functions import vector_to_array
+    margins = (model.transform(prep.transform(test)).select("customerID", vector_to_array("rawPrediction")[1].alias("m"))
+               .toPandas().set_index("customerID")["m"])
+    assert np.allclose(sums.loc[margins.index] + base, margins, rtol=1e-9, atol=1e-9)
