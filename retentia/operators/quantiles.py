@@ -84,9 +84,9 @@ def _order_statistics(vals: DataFrame, wanted: dict[int, set[int]], counts: list
                       first_probe=None) -> dict:
     """Exact values at the wanted 0-based ranks, per column index.
 
-    ``first_probe`` holds approximate quantiles (``b{i}``) already computed around the wanted
-    probabilities, which serve as the first brackets: one whole bracket (lowest to highest probe)
-    per column.
+    ``first_probe`` holds approximate quantiles (``b{i}`` at probabilities ``ps``) already
+    computed around the wanted probabilities; each rank's first bracket is formed by the probes
+    nearest to it on either side.
     """
     result: dict[int, dict[int, float]] = {i: {} for i in wanted}
     pending = {i: sorted(r) for i, r in wanted.items()}
@@ -137,11 +137,12 @@ def _order_statistics(vals: DataFrame, wanted: dict[int, set[int]], counts: list
             parts.append(F.when(F.col(f"v{i}").isNotNull() & cond,
                                 F.struct(F.lit(i).alias("col"), F.col(f"v{i}").alias("value"))))
         cells = (vals.select(F.explode(F.array_compact(F.array(*parts))).alias("cell"))
-                 .groupBy("cell.col", "cell.value").count()
-                 .orderBy("col", "value").collect())
+                 .groupBy("cell.col", "cell.value").count().collect())
         by_col: dict[int, list[tuple[float, int]]] = {}
         for r in cells:
             by_col.setdefault(r["col"], []).append((r["value"], r["count"]))
+        for seq in by_col.values():
+            seq.sort()
         still = {}
         for i, ranks in pending.items():
             seq = by_col.get(i, [])

@@ -16,7 +16,7 @@ from retentia.plans.sqltext import CLEAN, CURRENT, FEATURES, FLAT, LTV, number
 from retentia.session import run_folder
 from retentia.sources import csv as csv_io
 from retentia.sources import store
-from retentia.sources.tables import EXTRACT_COLUMNS, EXTRACT_SCHEMA, read_extract
+from retentia.sources.tables import EXTRACT_COLUMNS, read_extract
 
 KEYS = [C.ID, C.AS_OF]
 

@@ -4,7 +4,6 @@ invariants of the tree models, the value regressor, saving and scoring."""
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,7 +95,6 @@ def test_save_load_roundtrip_and_scoring(spark, sf001):
                                TR.saved_or_trained(spark, sf001, TR.LTV_REGRESSOR)).first()
     row = scored.set_index("customerID").loc[alone.customerID]
     assert row["churn_probability"] == alone.churn_probability and row["predicted_ltv"] == alone.predicted_ltv
-    assert isinstance(pd.DataFrame, type)
 
 
 def test_trained_logistic_attributions_add_up(spark, sf001):
