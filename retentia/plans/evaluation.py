@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,10 +86,9 @@ def write_metrics_reports(ev: DataFrame, folder: str) -> str:
 
     Every line of one write carries the same ``generated_at``.
     """
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
     report = ev.select(*KEYS, *V.METRICS,
                        F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion_matrix"),
-                       F.lit(now).cast("timestamp").alias("generated_at"))
+                       F.current_timestamp().alias("generated_at"))
     return store.write(report, folder, fmt="json", partitionBy="run_id")
 
 

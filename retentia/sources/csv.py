@@ -45,10 +45,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write header CSV to a new folder: NULL and NaN as empty fields, timestamps as ISO text."""
+    """Write header CSV to a new folder: NULL and NaN as empty fields, timestamps as ISO text
+    with their offset (so reading does not depend on the session time zone)."""
     out = df.select(*[
         (F.when(~F.isnan(F.col(f.name)), F.col(f.name)) if isinstance(f.dataType, (T.DoubleType, T.FloatType))
-         else F.date_format(F.col(f.name), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") if isinstance(f.dataType, T.TimestampType)
+         else F.date_format(F.col(f.name), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") if isinstance(f.dataType, T.TimestampType)
          else F.col(f.name)).alias(f.name)
         for f in df.schema.fields])
     (out.write.mode("errorifexists")
