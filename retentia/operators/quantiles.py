@@ -2,12 +2,12 @@
 
 Spark's exact ``percentile``/``median`` keep a map of every distinct value in one buffer, which
 does not survive a continuous column over billions of rows.  ``exact_quantiles`` instead finds
-each order statistic in three passes:
+each order statistic in two passes:
 
 1. one aggregate of ``count`` and ``percentile_approx`` brackets around every wanted rank;
-2. one aggregate counting the values below each bracket;
-3. the distinct values inside the brackets with their counts, which are few by construction
-   (about ``2n/accuracy`` ranks per bracket), collected to pick the exact ranks.
+2. one aggregate of the number of values below each bracket together with the distinct values
+   inside the brackets and their counts, which are few by construction (about
+   ``2n/accuracy`` ranks per bracket), collected to pick the exact ranks.
 
 A bracket that turns out not to contain its rank is widened and the pass repeated, so the
 answer is always exact.  Quantiles use linear interpolation between order statistics at position
@@ -116,31 +116,34 @@ def _order_statistics(vals: DataFrame, wanted: dict[int, set[int]], counts: list
             for i, ranks in pending.items():
                 b = row[f"b{i}"]
                 brackets[i] = [(b[2 * j], b[2 * j + 1]) for j in range(len(ranks))]
-        # Pass 2: values strictly below each bracket.
-        below_aggs = []
+        # Pass 2: in one aggregate, the number of values strictly below each bracket and the
+        # distinct values inside the brackets with their counts.  Combined map-side, the
+        # "below" cells shrink to one row per bracket and partition.
+        cells = []
         for i, br in brackets.items():
-            for j, (lo, _hi) in enumerate(br):
-                cond = F.col(f"v{i}") < F.lit(lo) if lo is not None else F.lit(False)
-                below_aggs.append(F.count_if(cond).alias(f"c{i}_{j}"))
-        below = vals.agg(*below_aggs).first()
-        # Pass 3: distinct values inside the brackets, with counts.
-        parts = []
-        for i, br in brackets.items():
-            cond = None
-            for lo, hi in br:
+            v = F.col(f"v{i}")
+            inside = None
+            for j, (lo, hi) in enumerate(br):
+                if lo is not None:
+                    cells.append(F.when(v < F.lit(lo), F.struct(F.lit(i).alias("col"), F.lit(j).alias("j"),
+                                                                 F.lit(None).cast("double").alias("value"))))
                 c = F.lit(True)
                 if lo is not None:
-                    c = c & (F.col(f"v{i}") >= F.lit(lo))
+                    c = c & (v >= F.lit(lo))
                 if hi is not None:
-                    c = c & (F.col(f"v{i}") <= F.lit(hi))
-                cond = c if cond is None else (cond | c)
-            parts.append(F.when(F.col(f"v{i}").isNotNull() & cond,
-                                F.struct(F.lit(i).alias("col"), F.col(f"v{i}").alias("value"))))
-        cells = (vals.select(F.explode(F.array_compact(F.array(*parts))).alias("cell"))
-                 .groupBy("cell.col", "cell.value").count().collect())
+                    c = c & (v <= F.lit(hi))
+                inside = c if inside is None else (inside | c)
+            cells.append(F.when(v.isNotNull() & inside, F.struct(F.lit(i).alias("col"), F.lit(-1).alias("j"),
+                                                                 v.alias("value"))))
+        counted = (vals.select(F.explode(F.array_compact(F.array(*cells))).alias("cell"))
+                   .groupBy("cell.col", "cell.j", "cell.value").count().collect())
+        below: dict[str, int] = {}
         by_col: dict[int, list[tuple[float, int]]] = {}
-        for r in cells:
-            by_col.setdefault(r["col"], []).append((r["value"], r["count"]))
+        for r in counted:
+            if r["j"] >= 0:
+                below[f"c{r['col']}_{r['j']}"] = r["count"]
+            else:
+                by_col.setdefault(r["col"], []).append((r["value"], r["count"]))
         for seq in by_col.values():
             seq.sort()
         still = {}
@@ -148,7 +151,7 @@ def _order_statistics(vals: DataFrame, wanted: dict[int, set[int]], counts: list
             seq = by_col.get(i, [])
             for j, r in enumerate(ranks):
                 lo, hi = brackets[i][j]
-                start = below[f"c{i}_{j}"]
+                start = below.get(f"c{i}_{j}", 0)
                 # Walk the in-bracket values of this bracket only.
                 pos = start
                 hit = None
