@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retentia.operators.quantiles import exact_quantiles
 
-MAX_LEVELS = 10_000
+MAX_LEVELS = 100_000
 
 
 def level_counts(df: DataFrame, columns: list[str], max_levels: int = MAX_LEVELS) -> dict[str, list[tuple[str, int]]]:
@@ -38,6 +38,22 @@ def level_counts(df: DataFrame, columns: list[str], max_levels: int = MAX_LEVELS
     return out
 
 
+def column_modes(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
+    """Most frequent non-null value per column (ties: smallest value), without collecting levels.
+
+    Counts per (column, value) are combined map-side; the pick per column is
+    ``min(struct(-count, value))``, another partial aggregate, so only one row per column
+    reaches the driver however many distinct values a column has.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                                for c in columns]))
+    counted = (df.select(cells.alias("cell")).select("cell.*").filter(F.col("value").isNotNull())
+               .groupBy("column", "value").count())
+    best = counted.groupBy("column").agg(F.min(F.struct((-F.col("count")).alias("n"), "value")).alias("b"))
+    found = {r["column"]: r["b"]["value"] for r in best.collect()}
+    return {c: found.get(c) for c in columns}
+
+
 def modes(counts: dict[str, list[tuple[str, int]]]) -> dict[str, str | None]:
     """Most frequent value per column; ties go to the smallest value in binary order."""
     out = {}

@@ -73,7 +73,7 @@ def impute_numeric_median(spark, base_dir, fills_folder: str | None = None):
 def impute_categorical_mode(spark, base_dir, fills_folder: str | None = None):
     """Fill missing raw categoricals with each column's most frequent value over current customers."""
     df = materialize(current_customers(spark, base_dir).select(C.ID, *C.RAW_CATEGORICALS))
-    fills = E.modes(E.level_counts(df, C.RAW_CATEGORICALS))
+    fills = E.column_modes(df, C.RAW_CATEGORICALS)
     _keep_fills(spark, fills, fills_folder or f"{run_folder(spark, 'mode_fills')}/fills")
     return E.fill_values(df, fills)
 
