@@ -61,13 +61,14 @@ def record_fields(rec: Column) -> Column:
 def field_parts(fields: Column) -> Column:
     """Stage 2: per field, its JSON kind, its text (JSON strings only) and its number (JSON numbers)."""
     parts = []
-    for name, _ in C.SCORING_FIELDS:
+    for name, kind in C.SCORING_FIELDS:
         f = fields.getField(name)
-        kind = F.schema_of_variant(f)
+        # String fields never need the numeric reading.
+        num = F.try_variant_get(f, "$", "double") if kind != "string" else F.lit(None).cast("double")
         parts.append(F.struct(
-            kind.alias("kind"),
+            F.schema_of_variant(f).alias("kind"),
             F.try_variant_get(f, "$", "string").alias("text"),
-            F.try_variant_get(f, "$", "double").alias("num"),
+            num.alias("num"),
         ).alias(name))
     return F.struct(*parts)
 
