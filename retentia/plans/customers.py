@@ -38,6 +38,21 @@ def churn_by_contract(spark, base_dir):
     return profiling.cross_counts(current_customers(spark, base_dir), ["Contract", "Churn"])
 
 
+def churn_by_category(spark, base_dir, columns: list[str] | None = None):
+    """Current customers counted by (categorical column, its exact value, Churn), one long table.
+
+    The columns are stacked into (column, value) cells and counted in one aggregate, combined
+    map-side; rows with a NULL value or NULL Churn are left out of that column's counts.
+    """
+    cols = columns or C.ENCODED_CATEGORICALS
+    df = current_inputs(spark, base_dir)
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                                for c in cols]))
+    return (df.select(cells.alias("cell"), "Churn").select("cell.*", "Churn")
+            .filter(F.col("value").isNotNull() & F.col("Churn").isNotNull())
+            .groupBy("column", "value", "Churn").agg(F.count(F.lit(1)).alias("customers")))
+
+
 def churn_rate_by_tenure_group(spark, base_dir):
     """Churn rate of labelled current customers per tenure group (NULL group included)."""
     df = labelled(current_inputs(spark, base_dir))
@@ -384,3 +399,7 @@ PREPROCESSED_INPUT_SQL = (
     + " UNION ALL SELECT imp.customerID, imp.label, lv.col || '_' || lv.level AS feature, "
     + "CASE WHEN (CASE lv.col " + " ".join(f"WHEN '{c}' THEN imp.{c}" for c in _CATS + ["tenure_group"])
     + " END) = lv.level THEN 1.0 ELSE 0.0 END AS value FROM imp, lv")
+
+CATEGORY_CHURN_COUNTS_SQL = CURRENT_FULL + " " + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {c} AS value, Churn, count(*) AS customers FROM c2 "
+    f"WHERE {c} IS NOT NULL AND Churn IS NOT NULL GROUP BY {c}, Churn" for c in _CATS + ["tenure_group"])

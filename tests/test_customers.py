@@ -7,6 +7,7 @@ from retentia.plans import customers as CU
 
 CASES = [
     (CU.churn_by_contract, CU.CONTRACT_CHURN_COUNTS_SQL),
+    (CU.churn_by_category, CU.CATEGORY_CHURN_COUNTS_SQL),
     (CU.churn_rate_by_tenure_group, CU.TENURE_GROUP_CHURN_RATE_SQL),
     (CU.tenure_histogram, CU.TENURE_HISTOGRAM_SQL),
     (CU.impute_numeric_median, CU.MEDIAN_FILLED_NUMERICS_SQL),
