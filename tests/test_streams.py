@@ -91,3 +91,18 @@ def test_ltv_stream_restart(spark, sf01, log_files):
     assert_same(spark.read.parquet(sink),
                 expected.select("request_id", "client_id", "received_at", "predicted_ltv", "ltv_segment",
                                 "ltv_method").toPandas())
+
+
+def test_bounded_dedup_state_with_generous_horizon(spark, sf01, log_files):
+    """With a horizon wider than any arrival delay, watermark-bounded de-duplication is exact."""
+    folder, parts = log_files
+    weights = linear.load_weights(read_table(spark, sf01, "churn_model_weights"), "linear_2026_01")
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    watched, sink, ckpt = f"{run}/in", f"{run}/sink", f"{run}/ckpt"
+    _stage(spark, parts, watched)
+    S.start_outcome_stream(spark, watched, sink, ckpt, weights, max_files_per_trigger=2,
+                           dedup_horizon="1000 days").awaitTermination()
+    whole = S.batch_outcomes(spark.read.parquet(watched), weights)
+    assert_same(S.read_scores(spark, sink),
+                whole.filter("kind = 'score'").select("request_id", "record_index", "churn_probability",
+                                                      "churn_prediction", "risk_level").toPandas())
