@@ -211,3 +211,34 @@ def test_csv_round_trip_keeps_text(spark):
 def test_csv_missing_path_fails(spark):
     with pytest.raises(Exception):
         csv_io.read_csv(spark, "/tmp/definitely-not-here-" + str(id(spark)), EXTRACT_SCHEMA).count()
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b "]), st.integers(0, 5), st.integers(0, 30)),
+                min_size=1, max_size=40))
+def test_late_rows_match_brute_force(spark, rows):
+    """Made-up snapshots: months as_of, minutes loaded_at (many share an hour and some a minute)."""
+    from datetime import datetime, timedelta
+    t0 = datetime(2025, 1, 1)
+    data = [(c, t0 + timedelta(days=31 * m), t0 + timedelta(minutes=7 * k), f"f{k}") for c, m, k in rows]
+    df = spark.createDataFrame(data, "customerID string, as_of timestamp, loaded_at timestamp, source_file string")
+    got = {(r.customerID, r.as_of, r.loaded_at, r.source_file): r.newer_as_of
+           for r in snapshots.late_rows(df).collect()}
+    expected = {}
+    for r in data:
+        newer = [s[1] for s in data if s[0] == r[0] and s[1] > r[1] and s[2] < r[2]]
+        if newer:
+            expected[r] = max(newer)
+    assert got == expected
+
+
+@pytest.mark.parametrize("labels", [[1], [0, 0, 0], [0, 1], [0, 0, 1, 1, 1], [1] * 4 + [0] * 11])
+def test_split_quotas_on_tiny_inputs(spark, labels):
+    df = spark.createDataFrame([(f"c{i}", lab) for i, lab in enumerate(labels)], "customerID string, label int")
+    got = splitting.stratified_split(df, "customerID", "label").collect()
+    k = math.ceil(round(0.2 * len(labels), 9))
+    counts = {lab: labels.count(lab) for lab in set(labels)}
+    quotas = splitting.largest_remainder_quotas(counts, 0.2)
+    assert sum(r.split == "test" for r in got) == k == sum(quotas.values())
+    for lab, q in quotas.items():
+        assert sum(r.split == "test" and r.label == lab for r in got) == q
