@@ -273,12 +273,6 @@ def ltv_regression_metrics(spark, base_dir):
 
 # --- reference SQL (DuckDB) stating what the jobs above return ------------------------------
 
-def _unpivot(cols: list[str], value: str, source: str, name: str = "column", cast: str = "") -> str:
-    parts = [f"SELECT customerID, '{c}' AS \"{name}\", {cast.format(c) if cast else c} AS {value} FROM {source}"
-             for c in cols]
-    return " UNION ALL ".join(parts)
-
-
 CONTRACT_CHURN_COUNTS_SQL = (f"WITH cur AS ({CURRENT}) SELECT Contract, Churn, count(*) AS customers FROM cur "
                              "WHERE Contract IS NOT NULL AND Churn IS NOT NULL GROUP BY Contract, Churn")
 
