@@ -148,7 +148,7 @@ def extract_pages(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...
     Null, empty and textless pages give an empty text. Pages cut off in the middle are read as far as
     they go. Repeated rows are read each. Other columns are neither read nor returned.
     """
-    source = pages.select(F.col(html_col).cast("string"), *keep)
+    source = pages.select(F.col(html_col).cast("string").alias("_html"), *keep)
     schema = T.StructType([*source.schema.fields[1:], T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
     names = schema.names
 

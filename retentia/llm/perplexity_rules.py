@@ -321,7 +321,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[lo:hi], *(pa.array(out[f.name]) for f in RULE_FIELDS)], names=names)
 
-    source = docs.select(id_col, F.col(text_col).cast("string"), F.col(lang_col).cast("string"))
+    source = docs.select(id_col, F.col(text_col).cast("string").alias("_text"), F.col(lang_col).cast("string").alias("_lang"))
     schema = T.StructType([source.schema.fields[0], *RULE_FIELDS])
     names = schema.names
     return source.mapInArrow(score, schema)

@@ -28,9 +28,9 @@ BLOCK = 512          # bytes; a chunk is two neighbouring blocks, and the next o
 EMBEDDING, FILTERS, HIDDEN = 8, 32, 16
 RECENT, LAGS = 256, 32
 
-PER_CLASS = 2000
-SAMPLE_BYTES = 8192
-EPOCHS = 14
+PER_CLASS = 1500
+SAMPLE_BYTES = 4096
+EPOCHS = 12
 GOOD_FROM = 0.3
 
 SCORE_FIELDS = [T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())]
@@ -227,7 +227,7 @@ def score_documents(docs: DataFrame, model: ByteConvNet, text_col: str = "text",
     equal scores. No other column has an influence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    source = docs.select(F.col(text_col).cast("string"), *keep)
+    source = docs.select(F.col(text_col).cast("string").alias("_text"), *keep)
     schema = T.StructType([*source.schema.fields[1:], *SCORE_FIELDS])
     names = schema.names
 

@@ -154,6 +154,7 @@ _CODECS: dict[int, Codec] = {}
 
 def _codec(model: bytes) -> Codec:
     """One codec per process, with the runs it knows, for all tasks that the process works on."""
+    os.environ.setdefault("RAYON_NUM_THREADS", "2")   # other tasks use the other cores
     name = hash(model)
     if name not in _CODECS:
         _CODECS.clear()
@@ -173,7 +174,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, text_col: s
     rows are encoded each. Other columns are neither read nor returned.
     """
     model = docs.sparkSession.sparkContext.broadcast(_read(model_path or default_model_path()))
-    source = docs.select(F.col(text_col).cast("string"), *keep)
+    source = docs.select(F.col(text_col).cast("string").alias("_text"), *keep)
     schema = T.StructType([*source.schema.fields[1:], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("n_tokens", T.LongType()),
                            T.StructField("same_as_original", T.BooleanType()), T.StructField("decodes_back", T.BooleanType())])
     names = schema.names
@@ -196,7 +197,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, text_col: s
 def decode_documents(encoded: DataFrame, model_path: str | None = None, ids_col: str = "ids", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns and text for rows of ids. Null gives null, no ids give an empty text."""
     model = encoded.sparkSession.sparkContext.broadcast(_read(model_path or default_model_path()))
-    source = encoded.select(F.col(ids_col).cast("array<int>"), *keep)
+    source = encoded.select(F.col(ids_col).cast("array<int>").alias("_ids"), *keep)
     schema = T.StructType([*source.schema.fields[1:], T.StructField("text", T.StringType())])
     names = schema.names
 

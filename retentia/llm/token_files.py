@@ -33,7 +33,7 @@ from retentia.session import materialize, run_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 MAGIC, FOOTER = b"TOKS1\0", "<4Q"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 SLICE_ROWS = 256
 READ_DOCS = 4096
 
@@ -94,16 +94,17 @@ class EliasFano:
         return cls._with_ranks(n, low_bits, rest[:size], rest[size:])
 
 
-# Letters followed by ASCII punctuation: such tokenizers always split between the two.
-_WORD_AND_MARKS = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)([!-/:-@\[-`{-~]+)")
+_LETTERS = r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]"
+# Stretches of text that byte-level BPE encodes apart whatever stands around them: a word before an
+# ASCII character that isn't a letter; ASCII punctuation before a space or line break; a single line
+# break; and anything else up to a single space between two other characters.
+_PARTS = re.compile(rf" ?{_LETTERS}+(?=[\x00-@\[-`{{-\x7F]|\Z)| ?[!-/:-@\[-`{{-~]+(?=[ \n]|\Z)|\n(?=\S)|(?s:.+?)(?:(?<=\S)(?= \S)|\Z)")
 
 
 class WordwiseEncoder:
     """Byte-level BPE with each distinct word encoded once.
 
-    Such tokenizers split a text before every single space that has a character other than white
-    space on both sides, and around a single line break in such a place. The parts between these
-    places are encoded apart, many at a time. Strings of special tokens in a text are ordinary text.
+    Strings of special tokens in a text are ordinary text.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -112,94 +113,31 @@ class WordwiseEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.width = "H" if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else "I"
-        self.line_break = array(self.width, self.tokenizer.encode("\n", add_special_tokens=False).ids)
-        self.spaced: dict[str, bytes] = {}    # ids of a part with a space before it
-        self.bare: dict[str, bytes] = {}      # ids of a part without one
-        self.edged: set[str] = set()          # parts with white space at an end: no boundary there
-
-    @staticmethod
-    def split(text: str) -> list[str]:
-        """Parts that follow each other in the text, each but the first after a space that is left out."""
-        out: list[str] = []
-        joined = False   # the last part ends in white space, so the next space isn't a boundary
-        for part in text.split(" "):
-            if out and (joined or not part or part[0].isspace()):
-                out[-1] += " " + part
-            else:
-                out.append(part)
-            joined = not part or part[-1].isspace()
-        return out
-
-    def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        """Ids of parts without line breaks, which may begin with a space but don't end in one. They
-        are encoded as lines of longer texts, which takes far less time than one by one."""
-        if len(self.line_break) != 1:
-            return [array(self.width, x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        pages = ["\n".join(parts[k:k + 1000]) for k in range(0, len(parts), 1000)]
-        out: list[bytes] = []
-        for page in self.tokenizer.encode_batch_fast(pages, add_special_tokens=False):
-            ids = np.array(page.ids, self.width)
-            cuts = np.flatnonzero(ids == self.line_break[0])
-            data, size = ids.tobytes(), ids.itemsize
-            starts, ends = [0, *((cuts + 1) * size).tolist()], [*(cuts * size).tolist(), len(data)]
-            out.extend(data[a:b] for a, b in zip(starts, ends))
-        return out
-
-    def _learn(self, spaced: set[str], bare: set[str]) -> None:
-        """Take the parts apart as far as is safe, encode what is new, and put the parts together."""
-        made: list[tuple[dict, str, list[tuple[dict, str]]]] = []
-        need: tuple[dict, dict] = {}, {}
-        whole: list[tuple[dict, str]] = []
-        for known, parts in ((self.spaced, spaced), (self.bare, bare)):
-            for part in parts:
-                if not part or part[0].isspace() or part[-1].isspace():
-                    self.edged.add(part)
-                    whole.append((known, part))
-                    continue
-                lines = part.split("\n")
-                if len(lines) > 1 and not all(x and not x[0].isspace() and not x[-1].isspace() for x in lines):
-                    whole.append((known, part))
-                    continue
-                pieces = []
-                for k, line in enumerate(lines):
-                    first = known if not k else self.bare
-                    m = _WORD_AND_MARKS.fullmatch(line)
-                    pieces += [(first, m[1]), (self.bare, m[2])] if m else [(first, line)]
-                    pieces += [(None, "")] * (k + 1 < len(lines))
-                for where, x in pieces:
-                    if where is not None and x not in where:
-                        need[where is self.bare][x] = None
-                made.append((known, part, pieces))
-        for known, parts, before in ((self.spaced, list(need[0]), " "), (self.bare, list(need[1]), "")):
-            known.update(zip(parts, self._encode_parts([before + x for x in parts]) if parts else []))
-        found = self.tokenizer.encode_batch_fast([(" " if known is self.spaced else "") + x for known, x in whole], add_special_tokens=False)
-        for (known, part), ids in zip(whole, found):
-            known[part] = array(self.width, ids.ids).tobytes()
-        line_break = self.line_break.tobytes()
-        for known, part, pieces in made:
-            known[part] = b"".join(line_break if where is None else where[x] for where, x in pieces)
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, parts: list[str]) -> None:
+        """Parts without line breaks are encoded as lines of longer texts, which takes far less time."""
+        lines = [x for x in parts if "\n" not in x and not x[-1].isspace() and not x[:2].isspace()] if len(self.line_break) == 1 else []
+        others = set(parts).difference(lines)
+        pages = [lines[k:k + 1000] for k in range(0, len(lines), 1000)]
+        for page, found in zip(pages, self.tokenizer.encode_batch_fast(["\n".join(x) for x in pages], add_special_tokens=False)):
+            ids = np.array(found.ids, self.width)
+            cuts = np.flatnonzero(ids == self.line_break[0]) * ids.itemsize
+            data = ids.tobytes()
+            self.known.update(zip(page, (data[a:b] for a, b in zip([0, *(cuts + ids.itemsize).tolist()], [*cuts.tolist(), len(data)])), strict=True))
+        for part, found in zip(others, self.tokenizer.encode_batch_fast(list(others), add_special_tokens=False)):
+            self.known[part] = array(self.width, found.ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, in the width of the vocabulary."""
-        if len(self.spaced) + len(self.bare) > CACHED_WORDS:
-            self.spaced.clear()
-            self.bare.clear()
-            self.edged.clear()
-        split = [(text or "").split(" ") for text in texts]
-        self._missing(split)
-        edged = self.edged.intersection(set().union(*split))
-        again = [k for k, parts in enumerate(split) if edged and not edged.isdisjoint(parts)]
-        for k in again:
-            split[k] = self.split(texts[k] or "")
-        self._missing([split[k] for k in again])
-        get = self.spaced.__getitem__
-        return [self.bare[parts[0]] + b"".join(map(get, parts[1:])) for parts in split]
-
-    def _missing(self, split: list[list[str]]) -> None:
-        spaced = {x for x in set().union(*split) if x not in self.spaced}
-        bare = {parts[0] for parts in split if parts[0] not in self.bare}
-        if spaced or bare:
-            self._learn(spaced, bare)
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        split = [_PARTS.findall(text or "") for text in texts]
+        if new := [x for x in set().union(*split) if x not in self.known]:
+            self._learn(new)
+        get = self.known.__getitem__
+        return [b"".join(map(get, parts)) for parts in split]
 
 
 _ENCODERS: dict[int, WordwiseEncoder] = {}
@@ -207,6 +145,7 @@ _ENCODERS: dict[int, WordwiseEncoder] = {}
 
 def _encoder(tokenizer_json: str) -> WordwiseEncoder:
     """One encoder per process, with the words it knows, for all tasks that the process works on."""
+    os.environ.setdefault("RAYON_NUM_THREADS", "2")   # other tasks use the other cores
     name = hash(tokenizer_json)
     if name not in _ENCODERS:
         _ENCODERS.clear()
