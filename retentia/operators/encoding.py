@@ -7,7 +7,7 @@ transforming stages turn into literals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentia.operators.quantiles import exact_quantiles
@@ -38,6 +38,21 @@ def level_counts(df: DataFrame, columns: list[str], max_levels: int = MAX_LEVELS
     return out
 
 
+def stacked_cells(df: DataFrame, columns: list[str], *keep: str) -> DataFrame:
+    """The ``keep`` columns, ``column`` and ``value`` (text), one row per row and column of ``df``."""
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns]))
+    return df.select(*keep, cells.alias("_cell")).select(*keep, "_cell.*")
+
+
+def level_table(cells: DataFrame) -> DataFrame:
+    """(column, position, level): each column's distinct non-null values in binary order, from 0.
+
+    Stays a table whatever the number of levels is; nothing is collected."""
+    order = Window.partitionBy("column").orderBy("level")
+    return (cells.filter(F.col("value").isNotNull()).select("column", F.col("value").alias("level")).distinct()
+            .withColumn("position", (F.row_number().over(order) - 1).cast("int")).select("column", "position", "level"))
+
+
 def column_modes(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
     """Most frequent non-null value per column (ties: smallest value), without collecting levels.
 
@@ -107,11 +122,3 @@ def one_hot_cells(levels: dict[str, list[str]], drop_first: bool = True) -> list
 def indicator(c: str, level: str):
     """1 when the column equals the level exactly, else 0 (NULL gives 0)."""
     return F.when(F.col(c) == F.lit(level), F.lit(1)).otherwise(F.lit(0))
-
-
-def label_code(c: str, levels: list[str]):
-    """0-based rank of the value among the sorted levels; unseen values get ``len(levels)``."""
-    mapping = F.create_map(*[x for i, v in enumerate(levels) for x in (F.lit(v), F.lit(i))]) if levels else None
-    if mapping is None:
-        return F.lit(0)
-    return F.coalesce(F.try_element_at(mapping, F.col(c)), F.lit(len(levels)))

@@ -47,7 +47,7 @@ def class_distribution(df: DataFrame, column: str, classes: list[str]) -> DataFr
                  *[F.count_if(F.col(column) == v).alias(f"_c{i}") for i, v in enumerate(classes)])
     return agg.select(F.explode(F.array(*[
         F.struct(F.lit(v).alias(column), F.col(f"_c{i}").cast("long").alias("rows"),
-                 (F.lit(100.0) * F.col(f"_c{i}") / F.col("_n")).alias("percent"))
+                 F.coalesce(F.try_divide(F.lit(100.0) * F.col(f"_c{i}"), F.col("_n")), F.lit(0.0)).alias("percent"))
         for i, v in enumerate(classes)])).alias("r")).select("r.*")
 
 

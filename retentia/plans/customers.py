@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retentia import config as C
 from retentia.functions.ltv import flat_horizon_ltv
+from retentia.operators.joins import bounded_broadcast
 from retentia.operators import encoding as E
 from retentia.operators import profiling, segments, splitting
 from retentia.operators.customers import labelled, with_ltv, with_model_numbers
@@ -98,35 +99,28 @@ def _keep_fills(spark: SparkSession, fills: dict, folder: str) -> None:
     store.write(spark.createDataFrame(rows, "column string, fill_value string").coalesce(1), folder)
 
 
-def _keep_levels(spark: SparkSession, levels: dict[str, list[str]], folder: str) -> None:
-    """Write each column's ordered level list (the vocabulary scoring must reuse)."""
-    rows = [(c, i, v) for c, lv in levels.items() for i, v in enumerate(lv)]
-    store.write(spark.createDataFrame(rows, "column string, position int, level string").coalesce(1), folder)
-
-
 def one_hot_encode_categoricals(spark, base_dir):
     """Long one-hot table: (customer, column, level) indicators, first level of each column dropped."""
     df = materialize(current_inputs(spark, base_dir).select(C.ID, *C.ENCODED_CATEGORICALS))
-    levels = E.sorted_levels(E.level_counts(df, C.RAW_CATEGORICALS))
-    levels["tenure_group"] = list(C.TENURE_GROUP_LEVELS)
-    _keep_levels(spark, levels, f"{run_folder(spark, 'one_hot_levels')}/levels")
-    cells = E.one_hot_cells({c: levels[c] for c in C.ENCODED_CATEGORICALS})
-    return (df.select(C.ID, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.lit(lv).alias("level"), F.lit(name).alias("feature"),
-                 E.indicator(c, lv).alias("value")) for c, lv, name in cells])).alias("x"))
-        .select(C.ID, "x.*"))
+    fixed = spark.createDataFrame([("tenure_group", i, v) for i, v in enumerate(C.TENURE_GROUP_LEVELS)],
+                                  "column string, position int, level string")
+    folder = f"{run_folder(spark, 'one_hot_levels')}/levels"
+    store.write(E.level_table(E.stacked_cells(df, C.RAW_CATEGORICALS)).unionByName(fixed), folder)
+    levels = bounded_broadcast(store.read(spark, folder).filter("position > 0"))
+    return (E.stacked_cells(df, C.ENCODED_CATEGORICALS, C.ID).join(levels, "column")
+            .select(C.ID, "column", "level", F.concat_ws("_", "column", "level").alias("feature"),
+                    F.coalesce(F.col("value") == F.col("level"), F.lit(False)).cast("int").alias("value")))
 
 
 def label_encode_categoricals(spark, base_dir):
     """Each categorical value -> its rank among the column's sorted distinct values (NULL as 'nan')."""
     df = current_inputs(spark, base_dir).select(C.ID, *C.ENCODED_CATEGORICALS)
     df = materialize(df.withColumns({c: F.coalesce(F.col(c), F.lit("nan")) for c in C.ENCODED_CATEGORICALS}))
-    levels = E.sorted_levels(E.level_counts(df, C.ENCODED_CATEGORICALS))
-    _keep_levels(spark, levels, f"{run_folder(spark, 'label_codes')}/codes")
-    return (df.select(C.ID, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), E.label_code(c, levels[c]).cast("int").alias("code"))
-        for c in C.ENCODED_CATEGORICALS])).alias("x"))
-        .select(C.ID, "x.*"))
+    cells = E.stacked_cells(df, C.ENCODED_CATEGORICALS, C.ID)
+    folder = f"{run_folder(spark, 'label_codes')}/codes"
+    store.write(E.level_table(cells), folder)
+    codes = store.read(spark, folder).select("column", F.col("level").alias("value"), F.col("position").alias("code"))
+    return cells.join(bounded_broadcast(codes), ["column", "value"]).select(C.ID, "column", "code")
 
 
 def standardize_numerics(spark, base_dir):

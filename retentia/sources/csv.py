@@ -16,6 +16,8 @@ from retentia.sources import store
 # Field texts that read as missing in a delivered extract (besides an empty field).
 NULL_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>"]
 
+_NO_FIELD = "\x00"   # stands for an empty field without quotes while reading
+
 _TEXT_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -26,15 +28,20 @@ _TEXT_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens: list[str] | None = None) -> DataFrame:
     """Header CSV -> typed rows: every field is read as text, null tokens become NULL, then
-    each column is cast to its declared type.  A missing path raises."""
+    each column is cast to its declared type.  A missing path raises.
+
+    By default the tokens are those of delivered extracts, an empty text among them.  Folders that
+    ``write_csv`` wrote have none: only an empty field without quotes is NULL there."""
+    null_tokens = [*NULL_TOKENS, ""] if null_tokens is None else null_tokens
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.options(**_TEXT_OPTIONS).option("mode", "PERMISSIVE").schema(text_schema).csv(path)
+    raw = spark.read.options(**_TEXT_OPTIONS).option("mode", "PERMISSIVE").option("nullValue", _NO_FIELD).schema(text_schema).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
-        c = F.when(~(c.isin(*NULL_TOKENS) | (c == F.lit(""))), c)
+        if null_tokens:
+            c = F.when(~c.isin(*null_tokens), c)
         if isinstance(f.dataType, T.StringType):
             cols.append(c.alias(f.name))
         elif isinstance(f.dataType, T.TimestampType):
@@ -70,4 +77,4 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: T.StructType) -> D
     gen = store.latest(spark, folder)
     if gen is None:
         raise FileNotFoundError(f"no committed CSV output in {folder}")
-    return read_csv(spark, gen, schema)
+    return read_csv(spark, gen, schema, null_tokens=[])

@@ -25,6 +25,8 @@ SINGLE_ENDPOINTS = ["/predict", "/predict/ltv"]
 BATCH_ENDPOINT = "/predict/batch"
 BATCH_MEMBER = "customers"
 
+_END_MARK = "end of payload"
+
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
@@ -35,17 +37,24 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
 
 def with_payload_records(requests: DataFrame) -> DataFrame:
     """Add ``_status`` ('ok', 'invalid_json', 'bad_shape') and ``_records`` (array of VARIANT)."""
-    v = F.try_parse_json(F.col("payload"))
+    # A repeated member is valid JSON; the last one counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value; as part of an array with an end mark, the payload has
+    # to be exactly one.
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(f',"{_END_MARK}"]')))
+    whole = F.try_variant_get(F.col("_framed"), "$", "array<variant>")
+    one = (F.size(whole) == 2) & (F.try_variant_get(F.col("_framed"), "$[1]", "string") == _END_MARK)
+    v = F.when(one, F.element_at(whole, 1))
     is_object = F.col("payload").rlike(r"^[ \t\r\n]*\{")
     batch = F.try_variant_get(F.col("_v"), f"$.{BATCH_MEMBER}", "array<variant>")
     records = (F.when(F.col("endpoint").isin(*SINGLE_ENDPOINTS) & is_object, F.array(F.col("_v")))
                .when(F.col("endpoint") == BATCH_ENDPOINT, batch))
-    return (requests.withColumn("_v", v)
+    return (requests.withColumn("_framed", framed).withColumn("_v", v)
             .withColumn("_records", F.when(F.col("_v").isNotNull(), records))
             .withColumn("_status", F.when(F.col("_v").isNull(), F.lit("invalid_json"))
                         .when(F.col("_records").isNull(), F.lit("bad_shape"))
                         .otherwise(F.lit("ok")))
-            .drop("_v"))
+            .drop("_v", "_framed"))
 
 
 # All 19 fields of a record as VARIANT values: one pass over the JSON object per record.
@@ -118,10 +127,3 @@ def record_rows(requests: DataFrame, keep: list[str] | None = None) -> DataFrame
     exploded = parsed.select(*keep, F.posexplode(typed_records(F.col("_records"))).alias("record_index", "_r"))
     return (exploded.select(*keep, F.col("record_index").cast("int").alias("record_index"), "_r.*")
             .withColumn("valid", F.size("errors") == 0))
-
-
-def record_accessor(row: Column | None = None):
-    """Field accessor over a typed record struct (``row``) or over plain columns (``None``)."""
-    if row is None:
-        return F.col
-    return lambda name: row.getField(name)

@@ -39,6 +39,9 @@ OUTCOME_FIELDS = [
     ("high_band_count", "int"), ("avg_churn_probability", "double"),
 ]
 
+SINK_SCHEMA = "request_id bigint, client_id string, received_at timestamp, endpoint string, " + ", ".join(
+    f"{name} {kind}" for name, kind in OUTCOME_FIELDS)
+
 
 def open_request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the request log's parquet files at ``path`` (a folder, or one file)."""
@@ -129,7 +132,11 @@ def start_ltv_stream(spark: SparkSession, source: str, sink: str, checkpoint: st
 
 
 def read_outcomes(spark: SparkSession, sink: str, kind: str) -> DataFrame:
-    return spark.read.parquet(sink).filter(F.col("kind") == kind)
+    """Rows of one kind from the sink, with the declared schema: a stream that had nothing to write
+    has no such rows, or no sink folder yet."""
+    if not store.exists(spark, sink):
+        return spark.createDataFrame([], SINK_SCHEMA)
+    return spark.read.schema(SINK_SCHEMA).parquet(sink).filter(F.col("kind") == kind)
 
 
 def read_scores(spark: SparkSession, sink: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from retentia import config as C
 from retentia.functions.features import with_features
 from retentia.functions.ltv import ltv_exprs
-from retentia.operators import profiling, snapshots, splitting
+from retentia.operators import encoding, profiling, snapshots, splitting
 from retentia.operators.quantiles import exact_quantiles
 from retentia.plans import customers as CU
 from retentia.plans import extract as X
@@ -203,9 +203,9 @@ def test_csv_round_trip_keeps_text(spark):
     csv_io.export_csv_folder(df, folder)  # writing twice leaves one copy visible
     back = {r.customerID: r for r in csv_io.read_csv_folder(spark, folder, df.schema).collect()}
     assert len(back) == 3
-    assert back["C1"].gender == 'say "hi", ok' and back["C1"].Partner == " Yes " and back["C1"].TotalCharges is None
-    assert back["C2"].gender == "two\nlines" and back["C2"].Partner is None and back["C2"].MonthlyCharges is None
-    assert back["C3"].gender is None and back["C3"].Partner == "  " and back["C3"].TotalCharges == "1,000"
+    assert back["C1"].gender == 'say "hi", ok' and back["C1"].Partner == " Yes " and back["C1"].TotalCharges == "NA"
+    assert back["C2"].gender == "two\nlines" and back["C2"].Partner == "" and back["C2"].TotalCharges is None and back["C2"].MonthlyCharges is None
+    assert back["C3"].gender == "n/a" and back["C3"].Partner == "  " and back["C3"].TotalCharges == "1,000"
 
 
 def test_csv_missing_path_fails(spark):
@@ -242,3 +242,31 @@ def test_split_quotas_on_tiny_inputs(spark, labels):
     assert sum(r.split == "test" for r in got) == k == sum(quotas.values())
     for lab, q in quotas.items():
         assert sum(r.split == "test" and r.label == lab for r in got) == q
+
+
+def test_class_shares_of_an_empty_table(spark):
+    got = profiling.class_distribution(spark.createDataFrame([], "Churn string"), "Churn", ["No", "Yes"]).collect()
+    assert [(r.Churn, r.rows) for r in got] == [("No", 0), ("Yes", 0)]
+
+
+def test_levels_are_a_table_of_any_size(spark):
+    cells = spark.range(150_000).selectExpr("'PaymentMethod' as column", "concat('junk ', id) as value")
+    levels = encoding.level_table(cells)
+    assert levels.count() == 150_000 and levels.agg({"position": "max"}).first()[0] == 149_999
+
+
+def test_failed_table_write_falls_back_to_csv(spark, sf001, monkeypatch):
+    from retentia.plans import extract
+    from retentia.sources.tables import read_extract
+
+    def fail(df, folder, *args, **options):
+        raise OSError("no space left (made up for the test)")
+
+    raw = read_extract(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    monkeypatch.setattr(extract.store, "write", fail)
+    result = extract.ingest(spark, raw, f"{folder}/table", f"{folder}/csv")
+    clean = extract.clean_extract(raw)
+    assert result["sink"] == "csv" and result["rows_stored"] == result["rows_in"] == clean.count()
+    back = csv_io.read_csv_folder(spark, f"{folder}/csv", clean.schema)
+    assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0

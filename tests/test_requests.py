@@ -94,3 +94,12 @@ def test_record_scores_match_table_scoring(spark, sf01):
 def test_aligned_terms(spark, request, dataset):
     base = request.getfixturevalue(dataset)
     assert_same(RQ.align_to_training_columns(spark, base), reference(base, RQ.ALIGNED_TERMS_SQL))
+
+
+def test_a_payload_is_exactly_one_json_value(spark):
+    from retentia.sources.requests import with_payload_records
+    # made-up payloads
+    wanted = {'{"a":1}': "ok", ' {"a":1} ': "ok", '{"a":1,"a":2}': "ok", '{"a":1} xyz': "invalid_json", '{"a":1}{"b":2}': "invalid_json",
+              '{"a":1},{"b":2}': "invalid_json", "1],[2": "invalid_json", "": "invalid_json", "null": "bad_shape", "[]": "bad_shape"}
+    df = spark.createDataFrame([("/predict", p) for p in wanted], "endpoint string, payload string")
+    assert {r.payload: r._status for r in with_payload_records(df).collect()} == wanted

@@ -106,3 +106,9 @@ def test_bounded_dedup_state_with_generous_horizon(spark, sf01, log_files):
     assert_same(S.read_scores(spark, sink),
                 whole.filter("kind = 'score'").select("request_id", "record_index", "churn_probability",
                                                       "churn_prediction", "risk_level").toPandas())
+
+
+def test_outcomes_of_a_stream_without_any(spark):
+    from retentia.streaming.requests import read_quarantine, read_scores
+    sink = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/sink"
+    assert read_scores(spark, sink).count() == 0 and read_quarantine(spark, sink).count() == 0
