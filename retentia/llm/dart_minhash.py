@@ -8,8 +8,9 @@ to their weighted Jaccard similarity. A document needs some hundred darts, howev
 
 Documents that agree in a whole band of coordinates become candidates. Each one is compared with one
 document of its band, another one in every band, so a large group of near copies costs a few
-comparisons per document and not one per pair. Only where a band still holds documents that aren't
-connected are the remaining pairs between them compared too, so no candidate link is lost.
+comparisons per document and not one per pair. Where a band still holds documents that aren't
+connected, they are compared with further documents of the band, and the pairs that remain in the end
+one by one, so no candidate link is lost.
 Candidates are compared exactly, on their whole texts.
 """
 
@@ -170,6 +171,32 @@ def _similar(pairs: DataFrame, docs: DataFrame, first: DataFrame, similarity: fl
     return placed.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
+def _open_pairs(crowded: DataFrame, groups: DataFrame) -> tuple[DataFrame, int]:
+    """(band, copy, component) of the bands with several components, and how many pairs of texts of
+    different components they hold. Bands of two texts are left out: these have been compared."""
+    placed = (crowded.join(groups.withColumnRenamed("node", "copy"), "copy", "left")
+              .select("band", "copy", F.coalesce("component", "copy").alias("component")))
+    sizes = placed.groupBy("band", "component").agg(F.count("*").cast("double").alias("n"))
+    bands = materialize(sizes.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"), F.count("*").alias("parts"))
+                        .where("n > 2 and parts > 1"))
+    pairs = bands.agg(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()[0]
+    return materialize(placed.join(bands.select("band"), "band")), int(pairs or 0)
+
+
+def _pairs_with_one(rest: DataFrame, turn: int) -> DataFrame:
+    """One text of each band with all texts of the band's other components."""
+    one = rest.groupBy("band").agg(F.min(F.struct(F.xxhash64("copy", "band", F.lit(turn)), "copy", "component")).alias("one"))
+    return (rest.join(one, "band").where(F.col("component") != F.col("one.component"))
+            .select(F.col("one.copy").alias("a"), F.col("copy").alias("b")).distinct())
+
+
+def _all_pairs(rest: DataFrame) -> DataFrame:
+    """All pairs of texts of different components in a band."""
+    x, y = rest.alias("x"), rest.alias("y")
+    return (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.copy") < F.col("y.copy")) & (F.col("x.component") != F.col("y.component")))
+            .select(F.col("x.copy").alias("a"), F.col("y.copy").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """(id_col, copy, component, first_copy, first_id, first_rows) for every row of ``docs``.
 
@@ -193,18 +220,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = materialize(_similar(compared, docs, first, similarity))
     groups = materialize(connected_components(links))
 
-    # bands whose texts aren't all connected by now: the pairs that no link and no comparison covers
-    placed = (crowded.join(groups.withColumnRenamed("node", "copy"), "copy", "left")
-              .select("band", "copy", "a", F.coalesce("component", "copy").alias("component")))
-    open_bands = placed.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    rest = materialize(placed.join(open_bands.where("n > 2 and low <> high").select("band"), "band").where("copy <> a"))
-    x, y = rest.alias("x"), rest.alias("y")
-    missed = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.copy") < F.col("y.copy"))
-                     & (F.col("x.component") != F.col("y.component")))
-              .select(F.col("x.copy").alias("a"), F.col("y.copy").alias("b")).distinct())
-    more = materialize(_similar(missed, docs, first, similarity))
-    if not more.isEmpty():
-        groups = materialize(connected_components(links.unionByName(more)))
+    # Bands whose texts aren't all connected by now. While many pairs are open, compare with another
+    # text of the band; in the end, compare every pair that is left.
+    enough, turn, more = 4 * first.count(), 0, links
+    while True:
+        rest, pairs = _open_pairs(crowded, groups)
+        last = pairs <= enough or more.isEmpty()
+        if not pairs:
+            break
+        turn += 1
+        more = materialize(_similar(_all_pairs(rest) if last else _pairs_with_one(rest, turn), docs, first, similarity))
+        if not more.isEmpty():
+            links = materialize(links.unionByName(more))
+            groups = materialize(connected_components(links))
+        if last:
+            break
 
     texts = first.join(groups.withColumnRenamed("node", "copy"), "copy", "left").withColumn("component", F.coalesce("component", "copy"))
     heads = texts.groupBy("component").agg(F.min(F.struct("id", "copy", "rows")).alias("head"))
