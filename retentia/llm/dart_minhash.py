@@ -222,15 +222,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Bands whose texts aren't all connected by now. While many pairs are open, compare with another
     # text of the band; in the end, compare every pair that is left.
-    enough, turn, more = 4 * first.count(), 0, links
+    enough, turn, found = 4 * first.count(), 0, None
     while True:
         rest, pairs = _open_pairs(crowded, groups)
-        last = pairs <= enough or more.isEmpty()
+        last = pairs <= enough or (found is not None and 100 * found < rest.count())   # further turns would find little
         if not pairs:
             break
         turn += 1
         more = materialize(_similar(_all_pairs(rest) if last else _pairs_with_one(rest, turn), docs, first, similarity))
-        if not more.isEmpty():
+        found = more.count()
+        if found:
             links = materialize(links.unionByName(more))
             groups = materialize(connected_components(links))
         if last:
