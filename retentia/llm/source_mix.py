@@ -18,7 +18,7 @@ from retentia.session import materialize
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 REPEATS = 2
-ROWS_PER_PART = 20_000
+ROWS_PER_PART = 2_000
 TIME_BINS = 4096
 
 _MIN, _SPAN = -(2**63), 2.0**64
