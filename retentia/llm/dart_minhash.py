@@ -10,7 +10,8 @@ Documents that agree in a whole band of coordinates become candidates. Each one
 document of its band, another one in every band, so a large group of near copies costs a few
 comparisons per document and not one per pair. Where a band still holds documents that aren't
 connected, they are compared with further documents of the band, and the pairs that remain in the end
-one by one, so no candidate link is lost.
+one by one, so no candidate link is lost. Before that, documents and pairs are left out whose runs of
+words that no other document has rule out the similarity by themselves.
 Candidates are compared exactly, on their whole texts.
 """
 
@@ -30,6 +31,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 16, 5      # finds a pair of similarity 0.8 with 99.8% certainty, 0.85 with 99.99%
 MEMBERS_PER_TASK_KEY = 256
+BLOCK_TEXTS = 256
 
 _EMPTY = np.uint64(2**64 - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -171,16 +173,85 @@ def _similar(pairs: DataFrame, docs: DataFrame, first: DataFrame, similarity: fl
     return placed.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
-def _open_pairs(crowded: DataFrame, groups: DataFrame) -> tuple[DataFrame, int]:
-    """(band, copy, component) of the bands with several components, and how many pairs of texts of
-    different components they hold. Bands of two texts are left out: these have been compared."""
+def _texts_of(copies: DataFrame, docs: DataFrame, first: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (id, copy, text) that stand for the listed texts, and those alone."""
+    named = copies.select("copy").distinct().join(first.select("copy", "id"), "copy").alias("w")
+    return docs.alias("d").join(named, (F.col("d.copy") == F.col("w.copy")) & F.col("d.id").eqNullSafe(F.col("w.id"))).select("d.id", "d.copy", "text")
+
+
+def _own_runs(texts: DataFrame) -> DataFrame:
+    """(copy, own, common) of ``texts``: the weight of the runs of words that no other one of them has,
+    and of those that others have too."""
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, some in text_slices(batch.column(1)):
+                text, runs, weight = bags(some)
+                copies, total = batch.column(0)[lo:hi], np.bincount(text, weight, hi - lo)
+                yield pa.RecordBatch.from_arrays([copies, pa.nulls(hi - lo, pa.int64()), pa.array(total)], names=["copy", "run", "weight"])
+                yield pa.RecordBatch.from_arrays([copies.take(pa.array(text)), pa.array(runs.view(np.int64)), pa.array(weight)], names=["copy", "run", "weight"])
+
+    # A row without a run holds the text's whole weight.
+    owned = (texts.select("copy", "text").mapInArrow(list_runs, "copy bigint, run bigint, weight double")
+             .groupBy("run", F.when(F.col("run").isNull(), F.col("copy")).alias("whole"))
+             .agg(F.min("copy").alias("copy"), F.max("copy").alias("last"), F.min("weight").alias("weight")).where("copy = last"))
+    sums = owned.groupBy("copy").agg(F.sum(F.expr("if(run is null, weight, 0)")).alias("total"), F.sum(F.expr("if(run is null, 0, weight)")).alias("own"))
+    return materialize(sums.select("copy", "own", (F.col("total") - F.col("own")).alias("common")))
+
+
+def _similar_in_blocks(pairs: DataFrame, rest: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """As ``_similar``, for texts that have many partners each, most of them in common.
+
+    Texts that are connected by bands are dealt into blocks, and each text is sent once to every pair
+    of blocks that compares it, not once for every partner.
+    """
+    clusters = connected_components(rest.select(F.col("band").alias("a"), F.col("copy").alias("b")))
+    members = materialize(clusters.join(rest.select(F.col("copy").alias("node")).distinct(), "node"))
+    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    dealt = materialize(members.join(blocks, "component").select("node", "component", F.expr("pmod(xxhash64(node), blocks)").alias("block")))
+    one, other = dealt.toDF("a", "component", "x"), dealt.select("node", "block").toDF("b", "y")
+    placed = materialize(pairs.join(one, "a").join(other, "b").select(F.xxhash64("component", F.least("x", "y"), F.greatest("x", "y")).alias("task"), "a", "b"))
+    wanted = placed.select("task", F.explode(F.array("a", "b")).alias("copy")).distinct()
+    sent = (wanted.join(docs.dropDuplicates(["copy"]), "copy").select("task", F.col("copy").alias("a"), F.lit(None).cast("bigint").alias("b"), "text")
+            .unionByName(placed.withColumn("text", F.lit(""))).repartition("task").sortWithinPartitions("task", F.col("b").asc_nulls_first()))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, known = None, {}
+        for batch in batches:
+            tasks, copies, partners = batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist()
+            found = []
+            for lo, hi, texts in text_slices(batch.column(3)):
+                text, hashes, weights = bags(texts)
+                edge = np.searchsorted(text, np.arange(hi - lo + 1))
+                for row in range(lo, hi):
+                    if tasks[row] != task:
+                        task, known = tasks[row], {}
+                    if partners[row] is None:
+                        known[copies[row]] = tuple(x[edge[row - lo]:edge[row - lo + 1]].copy() for x in (hashes, weights))
+                        continue
+                    (runs, weight), (own, heavy) = known[copies[row]], known[partners[row]]
+                    at = np.minimum(np.searchsorted(runs, own), len(runs) - 1)
+                    common = np.minimum(weight[at], heavy)[runs[at] == own].sum()
+                    if common >= similarity * (weight.sum() + heavy.sum() - common):
+                        found.append(row)
+            yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(found, pa.int64())), batch.column(2).take(pa.array(found, pa.int64()))], names=["a", "b"])
+
+    return sent.select("task", "a", "b", "text").mapInArrow(compare, "a bigint, b bigint")
+
+
+def _open_texts(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``crowded`` in bands with several components, and the component of each. Bands of
+    two texts are left out: these have been compared."""
     placed = (crowded.join(groups.withColumnRenamed("node", "copy"), "copy", "left")
-              .select("band", "copy", F.coalesce("component", "copy").alias("component")))
-    sizes = placed.groupBy("band", "component").agg(F.count("*").cast("double").alias("n"))
-    bands = materialize(sizes.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"), F.count("*").alias("parts"))
-                        .where("n > 2 and parts > 1"))
-    pairs = bands.agg(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()[0]
-    return materialize(placed.join(bands.select("band"), "band")), int(pairs or 0)
+              .withColumn("component", F.coalesce("component", F.col("copy"))))
+    bands = placed.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return materialize(placed.join(bands.where("n > 2 and low <> high").select("band"), "band"))
+
+
+def _count_pairs(rest: DataFrame) -> int:
+    """Pairs of texts of different components in a band, over all bands."""
+    sizes = rest.groupBy("band", "component").agg(F.count("*").cast("double").alias("n"))
+    bands = sizes.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
+    return int(bands.agg(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()[0] or 0)
 
 
 def _pairs_with_one(rest: DataFrame, turn: int) -> DataFrame:
@@ -190,10 +261,12 @@ def _pairs_with_one(rest: DataFrame, turn: int) -> DataFrame:
             .select(F.col("one.copy").alias("a"), F.col("copy").alias("b")).distinct())
 
 
-def _all_pairs(rest: DataFrame) -> DataFrame:
-    """All pairs of texts of different components in a band."""
+def _all_pairs(rest: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of texts of different components in a band that can be similar: two texts have at most
+    the smaller ``common`` in common, and what they own adds to what they don't."""
     x, y = rest.alias("x"), rest.alias("y")
-    return (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.copy") < F.col("y.copy")) & (F.col("x.component") != F.col("y.component")))
+    possible = F.least("x.common", "y.common") >= similarity * (F.col("x.own") + F.col("y.own") + F.greatest("x.common", "y.common"))
+    return (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.copy") < F.col("y.copy")) & (F.col("x.component") != F.col("y.component")) & possible)
             .select(F.col("x.copy").alias("a"), F.col("y.copy").alias("b")).distinct())
 
 
@@ -222,14 +295,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Bands whose texts aren't all connected by now. While many pairs are open, compare with another
     # text of the band; in the end, compare every pair that is left.
+    rest = _open_texts(crowded, groups)
+    docs = materialize(_texts_of(rest, docs, first))
+    alike = _own_runs(docs).where(F.col("common") >= similarity * (F.col("own") + F.col("common")))
+    crowded = materialize(rest.drop("component").join(alike, "copy"))
     enough, turn, found = 4 * first.count(), 0, None
     while True:
-        rest, pairs = _open_pairs(crowded, groups)
-        last = pairs <= enough or (found is not None and 100 * found < rest.count())   # further turns would find little
+        rest = _open_texts(crowded, groups)
+        pairs = _count_pairs(rest)
         if not pairs:
             break
+        last = pairs <= enough or (found is not None and 100 * found < rest.count())   # further turns would find little
         turn += 1
-        more = materialize(_similar(_all_pairs(rest) if last else _pairs_with_one(rest, turn), docs, first, similarity))
+        more = materialize(_similar_in_blocks(_all_pairs(rest, similarity), rest, docs, similarity) if last
+                           else _similar(_pairs_with_one(rest, turn), docs, first, similarity))
         found = more.count()
         if found:
             links = materialize(links.unionByName(more))
