@@ -44,10 +44,9 @@ def is_long_term(t: Column) -> Column:
 
 def total_services(get: Accessor, columns=C.SERVICE_COLUMNS) -> Column:
     """Number of service columns whose value is exactly a subscribed value."""
-    terms = [F.when(get(c).isin(*C.SUBSCRIBED_VALUES), F.lit(1)).otherwise(F.lit(0)) for c in columns]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
+    out = F.lit(0)
+    for c in columns:
+        out = out + F.when(get(c).isin(*C.SUBSCRIBED_VALUES), F.lit(1)).otherwise(F.lit(0))
     return out
 
 
@@ -63,22 +62,29 @@ def has_streaming(get: Accessor) -> Column:
     return F.when((get("StreamingTV") == "Yes") | (get("StreamingMovies") == "Yes"), F.lit(1)).otherwise(F.lit(0))
 
 
-def feature_exprs(get: Accessor, tenure: Column, monthly: Column, total_filled: Column) -> dict[str, Column]:
-    """All eight features, in their declared order.
+# Features that exist only where these columns do.
+NEEDED_COLUMNS = {"has_premium_support": {"OnlineSecurity", "TechSupport"}, "is_autopay": {"PaymentMethod"},
+                  "has_streaming": {"StreamingTV", "StreamingMovies"}}
+
+
+def feature_exprs(get: Accessor, tenure: Column, monthly: Column, total_filled: Column,
+                  absent: set[str] = frozenset()) -> dict[str, Column]:
+    """All eight features, in their declared order, but for those that need an ``absent`` column.
 
     ``monthly`` must already have NaN as NULL and ``total_filled`` is the parsed total charge
     with NULL as 0.
     """
-    return {
-        "avg_monthly_charge": avg_monthly_charge(tenure, monthly, total_filled),
-        "tenure_group": tenure_group(tenure),
-        "is_long_term": is_long_term(tenure),
-        "total_services": total_services(get),
-        "has_premium_support": has_premium_support(get),
-        "charge_tenure_ratio": charge_tenure_ratio(tenure, monthly),
-        "is_autopay": is_autopay(get),
-        "has_streaming": has_streaming(get),
+    features = {
+        "avg_monthly_charge": lambda: avg_monthly_charge(tenure, monthly, total_filled),
+        "tenure_group": lambda: tenure_group(tenure),
+        "is_long_term": lambda: is_long_term(tenure),
+        "total_services": lambda: total_services(get, [c for c in C.SERVICE_COLUMNS if c not in absent]),
+        "has_premium_support": lambda: has_premium_support(get),
+        "charge_tenure_ratio": lambda: charge_tenure_ratio(tenure, monthly),
+        "is_autopay": lambda: is_autopay(get),
+        "has_streaming": lambda: has_streaming(get),
     }
+    return {name: build() for name, build in features.items() if not NEEDED_COLUMNS.get(name, set()) & absent}
 
 
 def with_clean_numbers(df: DataFrame) -> DataFrame:
@@ -96,9 +102,12 @@ def with_features(df: DataFrame) -> DataFrame:
     """Extract rows -> the same rows plus ``total_charges`` and the eight features.
 
     ``total_charges`` keeps NULL for unparseable text; the features use it with NULL as 0.
+    Service columns and PaymentMethod may be absent: features that need them are left out, and
+    ``total_services`` counts those present.
     A pure projection: no shuffle, whole-stage code generation.
     """
     df = with_clean_numbers(df)
     feats = feature_exprs(F.col, F.col("tenure"), F.col("MonthlyCharges"),
-                          F.coalesce(F.col("total_charges"), F.lit(0.0)))
+                          F.coalesce(F.col("total_charges"), F.lit(0.0)),
+                          {*C.SERVICE_COLUMNS, "PaymentMethod"}.difference(df.columns))
     return df.withColumns(feats)

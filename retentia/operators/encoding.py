@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retentia.operators.joins import bounded_broadcast
 from retentia.operators.quantiles import exact_quantiles
 
 MAX_LEVELS = 100_000
@@ -53,6 +54,15 @@ def level_table(cells: DataFrame) -> DataFrame:
             .withColumn("position", (F.row_number().over(order) - 1).cast("int")).select("column", "position", "level"))
 
 
+def label_codes(cells: DataFrame, levels: DataFrame) -> DataFrame:
+    """``cells`` with ``code``, the position of the value in ``level_table``. Values that it lacks get
+    one more code, the column's number of levels."""
+    known = levels.select("column", F.col("level").alias("value"), F.col("position").alias("_code"))
+    unseen = levels.groupBy("column").agg((F.max("position") + 1).alias("_unseen"))   # one row per column
+    return (cells.join(bounded_broadcast(known), ["column", "value"], "left").join(F.broadcast(unseen), "column", "left")
+            .withColumn("code", F.coalesce("_code", "_unseen", F.lit(0))).drop("_code", "_unseen"))
+
+
 def column_modes(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
     """Most frequent non-null value per column (ties: smallest value), without collecting levels.
 

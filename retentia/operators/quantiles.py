@@ -1,16 +1,11 @@
 """Exact and approximate quantiles that scale with the data.
 
 Spark's exact ``percentile``/``median`` keep a map of every distinct value in one buffer, which
-does not survive a continuous column over billions of rows.  ``exact_quantiles`` instead finds
-each order statistic in two passes:
-
-1. one aggregate of ``count`` and ``percentile_approx`` brackets around every wanted rank;
-2. one aggregate of the number of values below each bracket together with the distinct values
-   inside the brackets and their counts, which are few by construction (about
-   ``2n/accuracy`` ranks per bracket), collected to pick the exact ranks.
-
-A bracket that turns out not to contain its rank is widened and the pass repeated, so the
-answer is always exact.  Quantiles use linear interpolation between order statistics at position
+does not survive a continuous column over billions of rows.  ``exact_quantiles`` instead closes in on
+each order statistic: a pass counts the values below and up to both ends of a bracket and takes
+approximate quantiles of what lies between, which become the next, about five hundred times narrower
+bracket.  Counts decide, so the answer is always exact, and a pass returns a fixed number of values
+however many rows there are.  Quantiles use linear interpolation between order statistics at position
 ``q * (k - 1)``, as NumPy and pandas do; the median of an even count is the mean of the middle two.
 """
 
@@ -23,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
+PROBES = [k / 1000 for k in range(1001)]
 
 
 def _value(c: str):
@@ -39,152 +35,74 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     """
     vals = df.select(*[_value(c).alias(f"v{i}") for i, c in enumerate(columns)]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        eps = 2.0 / accuracy
-        probe_ps = sorted({min(max(q + d, 0.0), 1.0) for q in probs for d in (-eps, eps)})
         first = vals.agg(*[F.count(f"v{i}").alias(f"n{i}") for i in range(len(columns))],
-                         *[F.percentile_approx(f"v{i}", probe_ps, accuracy).alias(f"b{i}")
-                           for i in range(len(columns))]).first()
-        counts = [first[f"n{i}"] for i in range(len(columns))]
-        first = {"ps": probe_ps, **{f"b{i}": first[f"b{i}"] for i in range(len(columns))}}
-        wanted: dict[int, set[int]] = {}
-        for i, k in enumerate(counts):
-            if k:
-                wanted[i] = set()
-                for q in probs:
-                    j = int(math.floor(q * (k - 1)))
-                    wanted[i].update({j, min(j + 1, k - 1)})
-        found = _order_statistics(vals, wanted, counts, accuracy, first)
+                         *[F.percentile_approx(f"v{i}", PROBES, accuracy).alias(f"p{i}") for i in range(len(columns))]).first()
+        brackets = {}
+        for i in range(len(columns)):
+            k = first[f"n{i}"]
+            for j in {int(math.floor(q * (k - 1))) for q in probs} if k else ():
+                for rank in (j, min(j + 1, k - 1)):
+                    brackets[i, rank] = _narrower(rank, k, first[f"p{i}"], accuracy, None, None)
+        found = _order_statistics(vals, brackets, accuracy)
     finally:
         vals.unpersist()
 
     out = {}
     for i, c in enumerate(columns):
-        k = counts[i]
-        qs = []
+        k, qs = first[f"n{i}"], []
         for q in probs:
             if not k:
                 qs.append(None)
                 continue
-            h = q * (k - 1)
-            j = int(math.floor(h))
-            frac = h - j
-            a = found[i][j]
-            b = found[i][min(j + 1, k - 1)]
-            if frac == 0:
-                qs.append(a)
-            elif median_as_mean and q == 0.5:
-                qs.append((a + b) / 2.0)
-            else:
-                qs.append(a + (b - a) * frac)
+            j = int(math.floor(q * (k - 1)))
+            part = q * (k - 1) - j
+            a, b = found[i, j], found[i, min(j + 1, k - 1)]
+            qs.append(a if part == 0 else (a + b) / 2.0 if median_as_mean and q == 0.5 else a + (b - a) * part)
         out[c] = {"count": k, "quantiles": qs}
     return out
 
 
-def _order_statistics(vals: DataFrame, wanted: dict[int, set[int]], counts: list[int], accuracy: int,
-                      first_probe=None) -> dict:
-    """Exact values at the wanted 0-based ranks, per column index.
+def _narrower(rank: int, n: int, probes: list[float], accuracy: int, low, high) -> tuple:
+    """Two probes around the value with this 0-based rank among ``n`` values, or the ends given."""
+    p, slack = (rank + 0.5) / n, 1.0 / accuracy
+    return (max((v for q, v in zip(PROBES, probes) if q <= p - slack), default=low),
+            min((v for q, v in zip(PROBES, probes) if q >= p + slack), default=high))
 
-    ``first_probe`` holds approximate quantiles (``b{i}`` at probabilities ``ps``) already
-    computed around the wanted probabilities; each rank's first bracket is formed by the probes
-    nearest to it on either side.
+
+def _order_statistics(vals: DataFrame, brackets: dict[tuple[int, int], tuple], accuracy: int) -> dict[tuple[int, int], float]:
+    """The value of every (column number, 0-based rank), given a first guess (low, high) around each.
+
+    None is an open end. A rank outside its bracket is looked for beyond the end it lies behind.
     """
-    result: dict[int, dict[int, float]] = {i: {} for i in wanted}
-    pending = {i: sorted(r) for i, r in wanted.items()}
-    eps = 2.0 / accuracy
-    for attempt in range(6):
-        if not pending:
-            break
-        brackets = {}
-        if attempt == 0 and first_probe is not None:
-            # Pass 1 was done by the caller: bracket every rank by the probes next to it.
-            for i, ranks in pending.items():
-                values = first_probe[f"b{i}"] or []
-                brackets[i] = [_nearest(first_probe["ps"], values, r, counts[i]) for r in ranks]
-        elif eps >= 1:
-            brackets = {i: [(None, None)] * len(r) for i, r in pending.items()}
-        else:
-            # Pass 1: approximate brackets around each pending rank.
-            probe = []
-            for i, ranks in pending.items():
-                k = counts[i]
-                ps = []
-                for r in ranks:
-                    p = r / max(k - 1, 1)
-                    ps += [max(p - eps, 0.0), min(p + eps, 1.0)]
-                probe.append(F.percentile_approx(f"v{i}", ps, accuracy).alias(f"b{i}"))
-            row = vals.agg(*probe).first()
-            for i, ranks in pending.items():
-                b = row[f"b{i}"]
-                brackets[i] = [(b[2 * j], b[2 * j + 1]) for j in range(len(ranks))]
-        # Pass 2: in one aggregate, the number of values strictly below each bracket and the
-        # distinct values inside the brackets with their counts.  Combined map-side, the
-        # "below" cells shrink to one row per bracket and partition.
+    found, outer = {}, {target: (None, None) for target in brackets}
+    while brackets:
         cells = []
-        for i, br in brackets.items():
-            v = F.col(f"v{i}")
-            inside = None
-            for j, (lo, hi) in enumerate(br):
-                if lo is not None:
-                    cells.append(F.when(v < F.lit(lo), F.struct(F.lit(i).alias("col"), F.lit(j).alias("j"),
-                                                                 F.lit(None).cast("double").alias("value"))))
-                c = F.lit(True)
-                if lo is not None:
-                    c = c & (v >= F.lit(lo))
-                if hi is not None:
-                    c = c & (v <= F.lit(hi))
-                inside = c if inside is None else (inside | c)
-            cells.append(F.when(v.isNotNull() & inside, F.struct(F.lit(i).alias("col"), F.lit(-1).alias("j"),
-                                                                 v.alias("value"))))
-        counted = (vals.select(F.explode(F.array_compact(F.array(*cells))).alias("cell"))
-                   .groupBy("cell.col", "cell.j", "cell.value").count().collect())
-        below: dict[str, int] = {}
-        by_col: dict[int, list[tuple[float, int]]] = {}
-        for r in counted:
-            if r["j"] >= 0:
-                below[f"c{r['col']}_{r['j']}"] = r["count"]
+        for i, rank in brackets:
+            (low, high), v = brackets[i, rank], F.col(f"v{i}")
+            inside = v.isNotNull() if low is None else v > low
+            inside = inside if high is None else inside & (v < high)
+            cells.append(F.struct(
+                (F.lit(0) if low is None else F.count_if(v < low)).alias("below_low"),
+                (F.lit(0) if low is None else F.count_if(v <= low)).alias("to_low"),
+                (F.count(v) if high is None else F.count_if(v < high)).alias("below_high"),
+                (F.count(v) if high is None else F.count_if(v <= high)).alias("to_high"),
+                F.percentile_approx(F.when(inside, v), PROBES, accuracy).alias("probes")))
+        following = {}
+        for (target, (low, high)), seen in zip(brackets.items(), vals.agg(*[c.alias(f"c{n}") for n, c in enumerate(cells)]).first()):
+            rank, (first, last) = target[1], outer[target]
+            if seen["below_low"] <= rank < seen["to_low"]:
+                found[target] = low
+            elif seen["below_high"] <= rank < seen["to_high"]:
+                found[target] = high
+            elif rank < seen["below_low"]:
+                outer[target] = following[target] = (first, low)
+            elif rank >= seen["to_high"]:
+                outer[target] = following[target] = (high, last)
             else:
-                by_col.setdefault(r["col"], []).append((r["value"], r["count"]))
-        for seq in by_col.values():
-            seq.sort()
-        still = {}
-        for i, ranks in pending.items():
-            seq = by_col.get(i, [])
-            for j, r in enumerate(ranks):
-                lo, hi = brackets[i][j]
-                start = below.get(f"c{i}_{j}", 0)
-                # Walk the in-bracket values of this bracket only.
-                pos = start
-                hit = None
-                for v, n in seq:
-                    if lo is not None and v < lo:
-                        continue
-                    if hi is not None and v > hi:
-                        break
-                    if pos <= r < pos + n:
-                        hit = v
-                        break
-                    pos += n
-                if hit is None:
-                    still.setdefault(i, []).append(r)
-                else:
-                    result[i][r] = hit
-        pending = still
-        eps = eps * 8 if eps * 8 < 0.5 else 1.0
-    if pending:
-        raise RuntimeError(f"could not locate order statistics {pending}")
-    return result
-
-
-def _nearest(ps: list[float], values: list, rank: int, k: int) -> tuple:
-    """Bracket for a 0-based rank from probes (probabilities ``ps`` with approximate values):
-    the values of the nearest probes at or below and at or above the rank's probability.
-    An open side is None; a wrong bracket is detected and widened by the caller."""
-    if not values or len(values) != len(ps):
-        return None, None
-    p = rank / max(k - 1, 1)
-    lo = [v for q, v in zip(ps, values) if q <= p]
-    hi = [v for q, v in zip(ps, values) if q >= p]
-    return (lo[-1] if lo else None), (hi[0] if hi else None)
+                outer[target] = (low, high)
+                following[target] = _narrower(rank - seen["to_low"], seen["below_high"] - seen["to_low"], seen["probes"], accuracy, low, high)
+        brackets = following
+    return found
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],

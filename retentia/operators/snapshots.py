@@ -28,13 +28,14 @@ def _newest_first_key() -> list:
     ]
 
 
-def current_rows(extract: DataFrame, key: str = C.ID) -> DataFrame:
-    """One row per distinct key: the newest snapshot, values copied unchanged."""
-    others = [c for c in extract.columns if c != key]
+def current_rows(extract: DataFrame, *key: str) -> DataFrame:
+    """One row per distinct key (the customer by default): the newest snapshot, values copied unchanged."""
+    key = key or (C.ID,)
+    others = [c for c in extract.columns if c not in key]
     picked = (extract
-              .groupBy(key)
+              .groupBy(*key)
               .agg(F.min(F.struct(*_newest_first_key(), F.struct(*others).alias("row"))).alias("best")))
-    return picked.select(key, *[F.col(f"best.row.{c}").alias(c) for c in others])
+    return picked.select(*key, *[F.col(f"best.row.{c}").alias(c) for c in others])
 
 
 def merge_snapshots(state: DataFrame | None, load: DataFrame, key: str = C.ID) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from retentia.operators.joins import bounded_broadcast
 from retentia.operators import encoding as E
 from retentia.operators import profiling, segments, splitting
 from retentia.operators.customers import labelled, with_ltv, with_model_numbers
-from retentia.operators.preprocess import ChurnPreprocessorModel, feature_value_exprs, fit_preprocessing
 from retentia.operators.quantiles import approx_quantiles
 from retentia.operators.snapshots import current_rows
 from retentia.plans.sqltext import CURRENT, CURRENT_FULL, FLAT, SEGMENTED
@@ -102,10 +99,8 @@ def _keep_fills(spark: SparkSession, fills: dict, folder: str) -> None:
 def one_hot_encode_categoricals(spark, base_dir):
     """Long one-hot table: (customer, column, level) indicators, first level of each column dropped."""
     df = materialize(current_inputs(spark, base_dir).select(C.ID, *C.ENCODED_CATEGORICALS))
-    fixed = spark.createDataFrame([("tenure_group", i, v) for i, v in enumerate(C.TENURE_GROUP_LEVELS)],
-                                  "column string, position int, level string")
     folder = f"{run_folder(spark, 'one_hot_levels')}/levels"
-    store.write(E.level_table(E.stacked_cells(df, C.RAW_CATEGORICALS)).unionByName(fixed), folder)
+    store.write(E.level_table(E.stacked_cells(df, C.RAW_CATEGORICALS)).unionByName(_fixed_levels(spark)), folder)
     levels = bounded_broadcast(store.read(spark, folder).filter("position > 0"))
     return (E.stacked_cells(df, C.ENCODED_CATEGORICALS, C.ID).join(levels, "column")
             .select(C.ID, "column", "level", F.concat_ws("_", "column", "level").alias("feature"),
@@ -138,16 +133,50 @@ def standardize_numerics(spark, base_dir):
     return df.select(C.ID, F.explode(F.array(*cells)).alias("x")).select(C.ID, "x.*")
 
 
+def _fixed_levels(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([("tenure_group", i, v) for i, v in enumerate(C.TENURE_GROUP_LEVELS)],
+                                 "column string, position int, level string")
+
+
 def preprocess_for_training(spark, base_dir):
     """Labelled current customers -> full model input, one row per customer and feature."""
-    df = materialize(labelled(current_inputs(spark, base_dir)))
-    state = fit_preprocessing(df)
-    ChurnPreprocessorModel(state=json.dumps(state)).write().save(
-        store.new_generation(f"{run_folder(spark, 'preprocessing')}/stage"))
-    values = feature_value_exprs(state)
-    return (df.select(C.ID, "label", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("feature"), v.alias("value")) for name, v in values])).alias("x"))
-        .select(C.ID, F.col("label").cast("int").alias("label"), "x.feature", "x.value"))
+    return preprocess_with_label_codes(spark, base_dir, "onehot", True)
+
+
+def preprocess_with_label_codes(spark, base_dir, encode: str = "label", scale: bool = False, output: str | None = None):
+    """Labelled current customers -> model input, one row per customer and feature.
+
+    ``encode`` is 'label' (one integer code per categorical, for tree models) or 'onehot'; ``scale``
+    standardises the numerics. Fill values, scaling statistics and levels are written for scoring.
+    """
+    if encode not in ("label", "onehot"):
+        raise ValueError(f"encode must be 'label' or 'onehot', not {encode!r}")
+    df = labelled(current_inputs(spark, base_dir)).withColumn("label", F.col("label").cast("int"))
+    df = materialize(df.withColumns({c: F.col(c).cast("double") for c in C.NUMERIC_INPUTS + C.FLAG_INPUTS}))
+    fills = {**E.medians(df, C.NUMERIC_INPUTS), **E.column_modes(df, C.RAW_CATEGORICALS)}
+    df = E.fill_values(df, fills)
+    stats = E.scaling_stats(df, C.NUMERIC_INPUTS) if scale else {}
+    out = output or run_folder(spark, "preprocessing")
+    _keep_fills(spark, fills, f"{out}/fills")
+    store.write(spark.createDataFrame([(c, *stats.get(c, (None, None))) for c in C.NUMERIC_INPUTS],
+                                      "column string, mean double, deviation double").coalesce(1), f"{out}/scaling")
+
+    values = {c: F.col(c) for c in C.NUMERIC_INPUTS + C.FLAG_INPUTS}
+    values |= {c: (F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in stats.items() if m is not None}
+    numbers = df.select(C.ID, "label", F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), v.alias("value"))
+                                                           for c, v in values.items()])).alias("x")).select(C.ID, "label", "x.*")
+    cells = E.stacked_cells(df, C.ENCODED_CATEGORICALS, C.ID, "label")
+    if encode == "label":
+        cells = cells.withColumn("value", F.coalesce("value", F.lit("nan")))
+        store.write(E.level_table(cells), f"{out}/levels")
+        texts = E.label_codes(cells, store.read(spark, f"{out}/levels")).select(C.ID, "label", F.col("column").alias("feature"),
+                                                                                F.col("code").cast("double").alias("value"))
+    else:
+        store.write(E.level_table(cells.where("column <> 'tenure_group'")).unionByName(_fixed_levels(spark)), f"{out}/levels")
+        levels = bounded_broadcast(store.read(spark, f"{out}/levels").where("position > 0"))
+        texts = cells.join(levels, "column").select(C.ID, "label", F.concat_ws("_", "column", "level").alias("feature"),
+                                                    F.coalesce(F.col("value") == F.col("level"), F.lit(False)).cast("int").cast("double").alias("value"))
+    return numbers.unionByName(texts)
 
 
 def project_features_and_label(spark, base_dir):
@@ -228,7 +257,7 @@ def approx_ltv_segments(spark, base_dir, accuracy: int = 10000):
 
 
 def ltv_summary(spark, base_dir):
-    df = customer_ltv(spark, base_dir)
+    df = with_ltv(current_customers(spark, base_dir))
     return df.agg(F.count(F.lit(1)).alias("customers"), F.avg("historical_ltv").alias("avg_historical_ltv"),
                   F.avg("predicted_ltv").alias("avg_predicted_ltv"), F.avg("total_ltv").alias("avg_total_ltv"))
 
@@ -368,13 +397,15 @@ _LAB = CURRENT_FULL + ", l AS (SELECT customerID, CASE WHEN Churn = 'Yes' THEN 1
     f"CAST({'tf' if c == 'TotalCharges' else 'm' if c == 'MonthlyCharges' else c} AS DOUBLE) AS {c}" for c in _NUMS
 ) + ", " + ", ".join(_FLAGS + _CATS + ["tenure_group"]) + " FROM c2 WHERE Churn IN ('Yes', 'No'))"
 
-PREPROCESSED_INPUT_SQL = (
+_IMPUTED_INPUT = (
     _LAB + ", med AS (SELECT " + ", ".join(f"median({c}) AS {c}" for c in _NUMS) + " FROM l), "
     "imp AS (SELECT l.customerID, l.label, " + ", ".join(f"coalesce(l.{c}, med.{c}) AS {c}" for c in _NUMS) + ", "
     + ", ".join(f"l.{c}" for c in _FLAGS) + ", " + ", ".join(
         f"coalesce(l.{c}, (SELECT v FROM (SELECT {c} AS v, count(*) AS k FROM l WHERE {c} IS NOT NULL GROUP BY 1) "
-        f"ORDER BY k DESC, v ASC LIMIT 1)) AS {c}" for c in _CATS) + ", l.tenure_group FROM l, med), "
-    "st AS (SELECT " + ", ".join(
+        f"ORDER BY k DESC, v ASC LIMIT 1)) AS {c}" for c in _CATS) + ", l.tenure_group FROM l, med)")
+
+PREPROCESSED_INPUT_SQL = (
+    _IMPUTED_INPUT + ", st AS (SELECT " + ", ".join(
         f"avg({c}) AS m_{c}, CASE WHEN stddev_pop({c}) = 0 THEN 1 ELSE stddev_pop({c}) END AS s_{c}" for c in _NUMS)
     + " FROM imp), lv AS (" + " UNION ALL ".join(
         f"SELECT '{c}' AS col, v AS level FROM (SELECT DISTINCT {c} AS v FROM l WHERE {c} IS NOT NULL) "
@@ -391,3 +422,8 @@ PREPROCESSED_INPUT_SQL = (
 CATEGORY_CHURN_COUNTS_SQL = CURRENT_FULL + " " + " UNION ALL ".join(
     f"SELECT '{c}' AS \"column\", {c} AS value, Churn, count(*) AS customers FROM c2 "
     f"WHERE {c} IS NOT NULL AND Churn IS NOT NULL GROUP BY {c}, Churn" for c in _CATS + ["tenure_group"])
+
+LABEL_CODED_INPUT_SQL = _IMPUTED_INPUT + " " + " UNION ALL ".join(
+    [f"SELECT customerID, label, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM imp" for c in _NUMS + _FLAGS]
+    + [f"SELECT customerID, label, '{c}' AS feature, CAST(dense_rank() OVER (ORDER BY coalesce({c}, 'nan')) - 1 AS DOUBLE) "
+       f"AS value FROM imp" for c in _CATS + ["tenure_group"]])

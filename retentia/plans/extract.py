@@ -12,7 +12,7 @@ from retentia.functions.ltv import flat_horizon_ltv, value_tier
 from retentia.functions.parsing import churn_label, nan_to_null, parse_decimal
 from retentia.operators import profiling, snapshots
 from retentia.operators.customers import with_ltv
-from retentia.plans.sqltext import CLEAN, CURRENT, FEATURES, FLAT, LTV, number
+from retentia.plans.sqltext import CLEAN, CURRENT, FEATURES, FLAT, LTV, SERVICES, number
 from retentia.session import run_folder
 from retentia.sources import csv as csv_io
 from retentia.sources import store
@@ -103,6 +103,13 @@ def build_customer_features(spark: SparkSession, base_dir: str, output: str | No
     return store.read(spark, folder)
 
 
+def features_from_partial_extract(spark: SparkSession, base_dir: str,
+                                  absent: tuple[str, ...] = ("OnlineBackup", "TechSupport", "PaymentMethod")) -> DataFrame:
+    """Features of an extract delivered without the ``absent`` columns; only features that need one are left out."""
+    feats = with_features(read_extract(spark, base_dir).drop(*absent))
+    return feats.select(*KEYS, *[c for c in C.DERIVED_FEATURES if c in feats.columns])
+
+
 # --- per-row lifetime value ------------------------------------------------------------
 
 def historical_ltv(spark, base_dir):
@@ -310,3 +317,9 @@ CLEANED_EXTRACT_SQL = ("SELECT " + ", ".join(
     else "CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END AS MonthlyCharges" if c == "MonthlyCharges"
     else (f"CAST({c} AS TIMESTAMP) AS {c}" if c in ("as_of", "loaded_at") else c)
     for c in EXTRACT_COLUMNS) + " FROM subscriber_extract")
+
+PARTIAL_FEATURES_SQL = (f"WITH e AS ({CLEAN}), f AS (SELECT * EXCLUDE (as_of), {FEATURES} FROM e) "
+                        "SELECT customerID, as_of_utc AS as_of, avg_monthly_charge, tenure_group, is_long_term, "
+                        + " + ".join(f"CASE WHEN {c} IN ('Yes', 'Fiber optic', 'DSL') THEN 1 ELSE 0 END"
+                                     for c in SERVICES if c not in ("OnlineBackup", "TechSupport"))
+                        + " AS total_services, charge_tenure_ratio, has_streaming FROM f")

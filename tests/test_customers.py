@@ -4,6 +4,7 @@ import pytest
 
 from compare import assert_same, reference
 from retentia.plans import customers as CU
+from retentia.plans import extract, lifecycle
 
 CASES = [
     (CU.churn_by_contract, CU.CONTRACT_CHURN_COUNTS_SQL),
@@ -22,6 +23,11 @@ CASES = [
     (CU.ltv_summary, CU.LTV_MEANS_SQL),
     (CU.ltv_segment_summary, CU.SEGMENT_MEANS_SQL),
     (CU.ltv_regression_metrics, CU.FLAT_VS_CONTRACT_LTV_ERRORS_SQL),
+    (CU.preprocess_with_label_codes, CU.LABEL_CODED_INPUT_SQL),
+    (extract.features_from_partial_extract, extract.PARTIAL_FEATURES_SQL),
+    (lifecycle.monthly_churn_trend, lifecycle.MONTHLY_CHURN_SQL),
+    (lifecycle.retention_curve_by_contract, lifecycle.RETENTION_CURVE_SQL),
+    (lifecycle.churn_uplift_by_segment, lifecycle.SEGMENT_UPLIFT_SQL),
 ]
 
 
