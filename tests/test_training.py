@@ -5,8 +5,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from retentia import config as C
 from retentia.operators.evaluation import roc_auc
 from retentia.plans import customers as CU
 from retentia.plans import training as TR
@@ -97,6 +99,24 @@ def test_save_load_roundtrip_and_scoring(spark, sf001):
     assert row["churn_probability"] == alone.churn_probability and row["predicted_ltv"] == alone.predicted_ltv
 
 
+def test_request_records_score_as_customers(spark, sf001):
+    churn = TR.saved_or_trained(spark, sf001, TR.CHURN_PIPELINE)
+    fields = [name for name, _ in C.SCORING_FIELDS]
+    people = CU.current_customers(spark, sf001).dropna(subset=fields).where(
+        "SeniorCitizen in (0, 1) and tenure >= 0 and MonthlyCharges >= 0 and not isnan(MonthlyCharges) and TotalCharges rlike '^[0-9.]+$'")
+    people = people.orderBy(C.ID).limit(30).withColumn("request_id", F.row_number().over(Window.orderBy(C.ID)).cast("long"))
+    people = spark.createDataFrame(people.collect(), people.schema)
+    # Made-up requests: each customer alone, and all of them in a batch with a broken record.
+    alone = people.select("request_id", F.lit("/predict").alias("endpoint"), F.to_json(F.struct(*fields)).alias("payload"))
+    records = ["{}", *[r.payload for r in alone.orderBy("request_id").collect()]]
+    batch = spark.createDataFrame([(0, "/predict/batch", '{"customers": [' + ", ".join(records) + "]}")], alone.schema)
+    answers = TR.churn_answers(alone.unionByName(batch).unionByName(batch), churn).collect()
+    expected = {r.request_id: round(r.churn_probability, 4) for r in TR.churn_probability(churn.transform(people)).collect()}
+    assert len(expected) > 10 and len(answers) == 2 * len(expected)
+    for r in answers:
+        assert r.churn_probability == pytest.approx(expected[r.request_id or r.record_index], abs=1.01e-4)
+
+
 def test_trained_logistic_attributions_add_up(spark, sf001):
     """Contributions plus the logit at the training means give each test customer's margin."""
     from pyspark.ml import Pipeline
