@@ -7,9 +7,9 @@ sorted arrays of hashed n-grams. A document is rejected when its perplexity lies
 of its own language: above it for text unlike the language, below it for text that says the same
 few things again and again.
 
-Size of the model: an n-gram is kept only if it makes up at least 1 / MODEL_NGRAMS of all n-grams
-of its order, so no order has more than MODEL_NGRAMS entries however large the corpus is. The
-probability of what is left out goes to the shorter n-grams, as for any unseen n-gram.
+No text may vouch for itself, so an n-gram that a single text holds counts as unseen: its probability
+goes to the shorter n-grams. All others are in the model, however rare their language is. The model
+grows with the distinct n-grams of the corpus: some 370,000 for 0.5 GB of text in four languages.
 """
 
 from __future__ import annotations
@@ -22,10 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from retentia.llm.bytetext import IS_SPACE, Texts, mix, repeated, span_hashes, text_slices, windows, words_of
-from retentia.session import materialize
 
 ORDER = 4
-MODEL_NGRAMS = 1 << 18
 
 # A band is the language's own cross-entropy, in bits per byte, plus and minus these widths. Short
 # texts get a wider one: SPREAD standard errors of a text of their length.
@@ -122,12 +120,13 @@ def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray,
     keys, counts = (np.concatenate(x) for x in zip(*parts))
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return [(keys[first], np.add.reduceat(counts, first))]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    return [(keys[first], np.add.reduceat(counts, first) if len(keys) else counts)]
 
 
 def ngram_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """(lang, gram, n) over all texts that look like prose; a null language is a language."""
+    """(lang, gram, n, texts) over all texts that look like prose: how often a gram occurs, and in how
+    many texts. A null language is a language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str | None, list] = {}
@@ -135,21 +134,23 @@ def ngram_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
             langs = np.array(batch.column(1).to_pylist(), object)
             for lo, hi, texts in text_slices(batch.column(0)):
                 chosen, codes = looks_like_prose(text_counts(texts)), grams(texts)
+                codes |= (np.searchsorted(texts.starts, np.arange(len(codes)), "right").astype(np.uint64)) << np.uint64(8 * ORDER)
                 for lang in set(langs[lo:hi]):
                     mine = codes[_complete(texts, chosen & (langs[lo:hi] == lang))]
                     parts = found.setdefault(lang, [])
-                    parts.append(np.unique(mine, return_counts=True))
+                    each, n = np.unique(mine, return_counts=True)
+                    parts += _merge([(each & np.uint64((1 << 8 * ORDER) - 1), np.stack([n, np.ones_like(n)], 1))])
                     if len(parts) > 8:
                         found[lang] = _merge(parts)
         for lang, parts in found.items():
             for keys, n in _merge(parts):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(keys), pa.string()), pa.array(keys.astype(np.int64)), pa.array(n)],
-                    names=["lang", "gram", "n"])
+                    [pa.array([lang] * len(keys), pa.string()), pa.array(keys.astype(np.int64)), pa.array(n[:, 0]), pa.array(n[:, 1])],
+                    names=["lang", "gram", "n", "texts"])
 
     counted = docs.select(F.col(text_col).cast("string"), F.col(lang_col).cast("string")).mapInArrow(
-        count, "lang string, gram bigint, n bigint")
-    return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        count, "lang string, gram bigint, n bigint, texts bigint")
+    return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
 
 
 class HashArray:
@@ -238,64 +239,43 @@ def _discounts(n: list[int]) -> list[float]:
 
 
 def fit_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> PerplexityModel:
-    """Count, discount and smooth. Only counts within the stated bound reach the driver."""
-    level = materialize(ngram_counts(docs, text_col, lang_col))
-    kept = {}
-    for length in range(ORDER, 0, -1):
-        stats = level.groupBy("lang").agg(F.sum("n").alias("total"), *[
-            F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).collect()
-        total = sum(r["total"] for r in stats)
-        discount = {r["lang"]: _discounts([r["n1"], r["n2"], r["n3"], r["n4"]]) for r in stats}
-        context = level.groupBy("lang", F.shiftright("gram", 8).alias("context")).agg(F.sum("n").alias("all"))
-        rows = (level.where(F.col("n") * MODEL_NGRAMS >= total).withColumn("context", F.shiftright("gram", 8)).alias("g")
-                .join(context.alias("c"), F.col("g.lang").eqNullSafe(F.col("c.lang")) & (F.col("g.context") == F.col("c.context")))
-                .select("g.lang", "gram", "n", "all").toPandas())
-        kept[length] = rows, discount
-        level = level.groupBy("lang", F.expr(f"gram & {(1 << 8 * (length - 1)) - 1}L").alias("gram")).agg(F.count("*").alias("n"))
-    return _smooth(kept)
-
-
-def _smooth(kept: dict) -> PerplexityModel:
-    """Interpolated probabilities, shortest n-grams first."""
-    langs = {x: i for i, x in enumerate(sorted(kept[ORDER][1], key=lambda x: (x is None, x)))}
+    """Count, discount and smooth. The driver gets every distinct n-gram of the longest order once,
+    with its counts; the shorter ones follow from those."""
+    counted = ngram_counts(docs, text_col, lang_col).toArrow()
+    names = counted["lang"].combine_chunks().dictionary_encode(null_encoding="encode")
+    return _smooth(names.dictionary.to_pylist(), names.indices.to_numpy().astype(np.int64), counted["gram"].to_numpy().astype(np.uint64),
+                   counted["n"].to_numpy(), counted["texts"].to_numpy() > 1)
+
+
+def _smooth(names: list, langs: np.ndarray, codes: np.ndarray, counts: np.ndarray, shared: np.ndarray) -> PerplexityModel:
+    """Interpolated probabilities, shortest n-grams first. A shorter n-gram counts as often as
+    different bytes stand before it. Band centres and spreads are taken over all counted n-grams."""
+    levels = {ORDER: (langs, codes, counts, shared)}
+    lang, gram = langs[shared], codes[shared]
+    for length in range(ORDER - 1, 0, -1):
+        both, n = np.unique((lang.astype(np.uint64) << np.uint64(32)) | (gram & np.uint64((1 << 8 * length) - 1)), return_counts=True)
+        lang, gram = (both >> np.uint64(32)).astype(np.int64), both & np.uint64(2**32 - 1)
+        levels[length] = lang, gram, n, np.ones(len(n), bool)
+
     seen, backoff = [None] * (ORDER + 1), [None] * (ORDER + 1)
-    model = PerplexityModel(langs, seen, backoff, np.zeros(len(langs)), np.zeros(len(langs)))
+    model = PerplexityModel({x: i for i, x in enumerate(names)}, seen, backoff, np.zeros(len(names)), np.zeros(len(names)))
     for length in range(1, ORDER + 1):
-        rows, discount = kept[length]
-        lang = np.array([langs[None if x != x else x] for x in rows["lang"]], np.int64)
-        gram, n = rows["gram"].to_numpy(np.int64).astype(np.uint64), rows["n"].to_numpy(np.int64)
-        off = np.array([discount[x] for x in langs] or np.zeros((0, 3)))
-        own = (n - off[lang, np.minimum(n, 3) - 1]) / rows["all"].to_numpy(float) if len(n) else np.zeros(0)
-        contexts = _key(lang, gram >> np.uint64(8), length - 1)
-        names, which = np.unique(contexts, return_inverse=True)
-        weight = np.maximum(1 - np.bincount(which, own, len(names)), 1e-6)
-        backoff[length] = HashArray(names, np.log2(weight))
-        if length == 1:
-            shorter = np.full(len(n), 1 / 256)
-        else:
-            shorter = 2.0 ** -_shorter_bits(model, lang, gram, length - 1)
-        probability = own + weight[which] * shorter
-        seen[length] = HashArray(_key(lang, gram, length), np.log2(probability))
-        if length == ORDER:
-            bits = -np.log2(probability)
-            total = np.maximum(np.bincount(lang, n, len(langs)), 1)
-            model.entropy[:] = np.bincount(lang, n * bits, len(langs)) / total
-            model.spread[:] = np.sqrt(np.maximum(np.bincount(lang, n * bits**2, len(langs)) / total - model.entropy**2, 0))
+        lang, gram, n, known = levels[length]
+        few = np.bincount(lang * 5 + np.minimum(n, 5) - 1, minlength=5 * len(names)).reshape(-1, 5)
+        off = np.array([_discounts(x[:4].tolist()) for x in few]).reshape(-1, 3)
+        contexts, which = np.unique(_key(lang, gram >> np.uint64(8), length - 1), return_inverse=True)
+        own = known * (n - off[lang, np.minimum(n, 3) - 1]) / np.bincount(which, n, len(contexts))[which]
+        weight = np.maximum(1 - np.bincount(which, own, len(contexts)), 1e-6)
+        backoff[length] = HashArray(contexts, np.log2(weight))
+        lang, gram = lang[known], gram[known]
+        shorter = 1 / 256 if length == 1 else 2.0 ** seen[length - 1].values[seen[length - 1].find(_key(lang, gram, length - 1))]
+        seen[length] = HashArray(_key(lang, gram, length), np.log2(own[known] + weight[which[known]] * shorter))
+    bits, total = model.bits(langs, codes).astype(float), np.maximum(np.bincount(langs, counts, len(names)), 1)
+    model.entropy[:] = np.bincount(langs, counts * bits, len(names)) / total
+    model.spread[:] = np.sqrt(np.maximum(np.bincount(langs, counts * bits**2, len(names)) / total - model.entropy**2, 0))
     return model
 
 
-def _shorter_bits(model: PerplexityModel, lang: np.ndarray, gram: np.ndarray, longest: int) -> np.ndarray:
-    out, left = np.zeros(len(gram)), np.arange(len(gram))
-    for length in range(longest, 0, -1):
-        at = model.seen[length].find(_key(lang[left], gram[left], length))
-        out[left[at >= 0]] -= model.seen[length].values[at[at >= 0]]
-        left = left[at < 0]
-        at = model.backoff[length].find(_key(lang[left], gram[left] >> np.uint64(8), length - 1))
-        out[left[at >= 0]] -= model.backoff[length].values[at[at >= 0]]
-    out[left] += 8.0
-    return out
-
-
 def _verdicts(model: PerplexityModel, texts: Texts, langs: np.ndarray) -> dict[str, np.ndarray]:
     out = text_counts(texts)
     out["base_failed"] = base_failed(out)
