@@ -239,12 +239,11 @@ def _similar_in_blocks(pairs: DataFrame, rest: DataFrame, docs: DataFrame, simil
 
 
 def _open_texts(crowded: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``crowded`` in bands with several components, and the component of each. Bands of
-    two texts are left out: these have been compared."""
+    """The rows of ``crowded`` in bands with several components, and the component of each."""
     placed = (crowded.join(groups.withColumnRenamed("node", "copy"), "copy", "left")
               .withColumn("component", F.coalesce("component", F.col("copy"))))
-    bands = placed.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return materialize(placed.join(bands.where("n > 2 and low <> high").select("band"), "band"))
+    bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return materialize(placed.join(bands.where("low <> high").select("band"), "band"))
 
 
 def _count_pairs(rest: DataFrame) -> int:
@@ -294,8 +293,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = materialize(connected_components(links))
 
     # Bands whose texts aren't all connected by now. While many pairs are open, compare with another
-    # text of the band; in the end, compare every pair that is left.
-    rest = _open_texts(crowded, groups)
+    # text of the band; in the end, compare every pair that is left. The texts of a band of two have
+    # been compared by now, but not those of a band that shrinks to two below.
+    larger = crowded.groupBy("band").agg(F.count("*").alias("n")).where("n > 2").select("band")
+    rest = _open_texts(crowded.join(larger, "band"), groups)
     docs = materialize(_texts_of(rest, docs, first))
     alike = _own_runs(docs).where(F.col("common") >= similarity * (F.col("own") + F.col("common")))
     crowded = materialize(rest.drop("component").join(alike, "copy"))

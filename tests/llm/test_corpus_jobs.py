@@ -139,3 +139,15 @@ def test_pairs_of_a_crowded_band(spark, monkeypatch):
     bags = {k: collections.Counter(zip(*[v.split()[i:] for i in range(5)])) for k, v in texts.items()}
     expected = {(a, b) for a in texts for b in texts if a < b and (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total()}
     assert found == expected and len(expected) <= pairs.count() < 40 * 39 / 2
+
+
+def test_near_duplicates_that_meet_through_an_unlike_text(spark, monkeypatch):
+    """Each band holds two near copies and a text that has only a passage in common with them."""
+    rows = []
+    for g in range(12):
+        passage = words(g, 100)
+        rows += [(3 * g, " ".join(passage + words(100 + g, 300)), g), (3 * g + 1, " ".join(passage + ["one"]), g), (3 * g + 2, " ".join(passage + ["two"]), g)]
+    bands = spark.createDataFrame([(k, [g]) for k, _, g in rows], "id long, bands array<long>")
+    monkeypatch.setattr(dart_minhash, "_signed", lambda docs: docs.select("id", "copy").join(bands, "id"))
+    found = dart_minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, g int")).collect()
+    assert groups((r["doc_id"], r["component"]) for r in found) == sorted(x for g in range(12) for x in ([3 * g], [3 * g + 1, 3 * g + 2]))
