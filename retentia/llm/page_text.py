@@ -3,8 +3,8 @@
 Every piece of text has a path of tags from the root to it. The text of an article sits under few
 paths that hold much text and punctuation each; menus and notices sit under many short pieces. Per
 path, the mean text length is weighted by the mean number of punctuation marks; the values are
-smoothed along the page, and what exceeds a share of the highest one marks the element that holds
-the article. Everything readable in that element is returned, headings included. Elements whose tag,
+smoothed along the page, and what exceeds a share of the highest one marks the elements that hold
+the article. Everything readable in those elements is returned, headings included. Elements whose tag,
 class, id or role says that they are something else (menus, adverts, comments ...) are never read.
 """
 
@@ -137,9 +137,24 @@ def main_text(html: str | None) -> str:
     for path, elements, _ in blocks:   # an article or main element around it is the whole article
         if home in elements:
             outer = [e for name, e in zip(path, elements) if name in ("article", "main") and e <= home]
-            home = outer[-1] if outer else home
             break
-    return "\n\n".join(text for _, elements, text in blocks if home in elements)
+    if outer:
+        return "\n\n".join(text for _, elements, text in blocks if outer[-1] in elements)
+
+    # without one, the article may go on outside: in the elements around other text of its kind
+    homes, single = {home}, set()
+    for k in chosen:
+        path, elements, _ = blocks[k]
+        if raw[k] >= least and home not in elements:
+            level = len(path) - (1 if path[-1] in ("div", "section") else 2)
+            if level > 0 and path[level] not in ("html", "body"):
+                homes.add(elements[level])
+            else:
+                single.add(k)
+    kept = [k in single or not homes.isdisjoint(elements) for k, (_, elements, _) in enumerate(blocks)]
+    for k in range(len(blocks) - 2, -1, -1):   # a heading belongs to what follows it
+        kept[k] = kept[k] or kept[k + 1] and blocks[k][0][-1] in HEADINGS
+    return "\n\n".join(text for (_, _, text), keep in zip(blocks, kept) if keep)
 
 
 def extract_pages(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
