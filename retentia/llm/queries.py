@@ -1,4 +1,5 @@
-"""The corpus jobs over the tables of a folder: documents, pages, embeddings and labels.
+"""The corpus jobs over the tables of a folder: documents, pages, embeddings, benchmark
+and labels.
 
 Each function takes (spark, base_dir), where base_dir holds the tables as ``<name>.parquet``, and
 applies one operator of this package to a whole table.
@@ -8,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from retentia.llm import (dart_minhash, license_scan, page_text, perplexity_rules, projection_forest, quality_convnet, sentencepiece_codec,
-                          sharding, source_mix, token_files)
+from retentia.llm import (dart_minhash, lexical_search, license_scan, page_text, pair_merging, perplexity_rules, projection_forest,
+                          quality_convnet, sentencepiece_codec, sharding, source_mix, token_files)
 from retentia.sources.tables import read_table
 
 
@@ -67,3 +68,16 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """A shard of nearly equal bytes and a slot in it for every document."""
     return sharding.assign_shards(read_table(spark, base_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def encode_byte_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Byte-pair ids of every document and the text that they decode to, as digests."""
+    encoded = pair_merging.encode_documents(read_table(spark, base_dir, "documents"))
+    listed = encoded.withColumn("ids_sha256", F.sha2(F.array_join("ids", " ").cast("binary"), 256))
+    return (pair_merging.decode_documents(listed, keep=("doc_id", "n_tokens", "ids_sha256"))
+            .select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")))
+
+
+def find_benchmark_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
