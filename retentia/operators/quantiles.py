@@ -2,11 +2,12 @@
 
 Spark's exact ``percentile``/``median`` keep a map of every distinct value in one buffer, which
 does not survive a continuous column over billions of rows.  ``exact_quantiles`` instead closes in on
-each order statistic: a pass counts the values below and up to both ends of a bracket and takes
-approximate quantiles of what lies between, which become the next, about five hundred times narrower
-bracket.  Counts decide, so the answer is always exact, and a pass returns a fixed number of values
-however many rows there are.  Quantiles use linear interpolation between order statistics at position
-``q * (k - 1)``, as NumPy and pandas do; the median of an even count is the mean of the middle two.
+each order statistic with counted bins: a pass cuts the range around every wanted rank into equal
+bins, counts each bin's values and notes its smallest and largest one.  The bin that holds the rank is
+the next range.  All ranks of all columns share a pass, and a pass returns a fixed number of rows per
+rank however many values there are.  Quantiles use linear interpolation between order statistics at
+position ``q * (k - 1)``, as NumPy and pandas do; the median of an even count is the mean of the
+middle two.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
-PROBES = [k / 1000 for k in range(1001)]
+BINS = 1000
 
 
 def _value(c: str):
@@ -26,8 +27,7 @@ def _value(c: str):
     return F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    accuracy: int = DEFAULT_ACCURACY, median_as_mean: bool = True) -> dict:
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], bins: int = BINS, median_as_mean: bool = True) -> dict:
     """Exact interpolated quantiles of each column over its non-null, non-NaN values.
 
     Returns ``{column: {"count": k, "quantiles": [value or None per prob]}}``.  The narrow
@@ -35,21 +35,21 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     """
     vals = df.select(*[_value(c).alias(f"v{i}") for i, c in enumerate(columns)]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        first = vals.agg(*[F.count(f"v{i}").alias(f"n{i}") for i in range(len(columns))],
-                         *[F.percentile_approx(f"v{i}", PROBES, accuracy).alias(f"p{i}") for i in range(len(columns))]).first()
-        brackets = {}
+        finite = [F.when(F.abs(f"v{i}") < math.inf, F.col(f"v{i}")) for i in range(len(columns))]
+        ends = vals.agg(*[F.struct(F.count(f"v{i}"), F.min(x), F.max(x)).alias(f"s{i}") for i, x in enumerate(finite)]).first()
+        wanted = {}
         for i in range(len(columns)):
-            k = first[f"n{i}"]
-            for j in {int(math.floor(q * (k - 1))) for q in probs} if k else ():
-                for rank in (j, min(j + 1, k - 1)):
-                    brackets[i, rank] = _narrower(rank, k, first[f"p{i}"], accuracy, None, None)
-        found = _order_statistics(vals, brackets, accuracy)
+            k, low, high = ends[i]
+            places = {int(math.floor(q * (k - 1))) for q in probs} if k else ()
+            wanted |= {(i, rank): (rank, 0.0 if low is None else low, 0.0 if high is None else high)
+                       for j in places for rank in (j, min(j + 1, k - 1))}
+        found = _order_statistics(vals, wanted, bins)
     finally:
         vals.unpersist()
 
     out = {}
     for i, c in enumerate(columns):
-        k, qs = first[f"n{i}"], []
+        k, qs = ends[i][0], []
         for q in probs:
             if not k:
                 qs.append(None)
@@ -62,46 +62,43 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     return out
 
 
-def _narrower(rank: int, n: int, probes: list[float], accuracy: int, low, high) -> tuple:
-    """Two probes around the value with this 0-based rank among ``n`` values, or the ends given."""
-    p, slack = (rank + 0.5) / n, 1.0 / accuracy
-    return (max((v for q, v in zip(PROBES, probes) if q <= p - slack), default=low),
-            min((v for q, v in zip(PROBES, probes) if q >= p + slack), default=high))
+def _bin(v: Column, low: float, high: float, bins: int) -> Column:
+    """The number of the bin that ``v`` falls into; infinities have bins of their own at the ends."""
+    half = 0.5 if math.isinf(high - low) else 1.0      # the width of a range may exceed every number
+    share = (v * half - low * half) / ((high * half - low * half) or 1.0)
+    return (F.when(v == math.inf, bins).when(v == -math.inf, -1)
+            .otherwise(F.least(F.floor(share * bins), F.lit(bins - 1))).cast("int"))
 
 
-def _order_statistics(vals: DataFrame, brackets: dict[tuple[int, int], tuple], accuracy: int) -> dict[tuple[int, int], float]:
-    """The value of every (column number, 0-based rank), given a first guess (low, high) around each.
-
-    None is an open end. A rank outside its bracket is looked for beyond the end it lies behind.
-    """
-    found, outer = {}, {target: (None, None) for target in brackets}
-    while brackets:
+def _order_statistics(vals: DataFrame, wanted: dict[tuple[int, int], tuple], bins: int) -> dict[tuple[int, int], float]:
+    """The value of every target (column number, 0-based rank), given its rank within a range and the
+    range's smallest and largest finite value. The first ranges hold all values."""
+    found, first = {}, True
+    while wanted:
+        ranges = sorted({(i, low, high) for (i, _), (_, low, high) in wanted.items()})
         cells = []
-        for i, rank in brackets:
-            (low, high), v = brackets[i, rank], F.col(f"v{i}")
-            inside = v.isNotNull() if low is None else v > low
-            inside = inside if high is None else inside & (v < high)
-            cells.append(F.struct(
-                (F.lit(0) if low is None else F.count_if(v < low)).alias("below_low"),
-                (F.lit(0) if low is None else F.count_if(v <= low)).alias("to_low"),
-                (F.count(v) if high is None else F.count_if(v < high)).alias("below_high"),
-                (F.count(v) if high is None else F.count_if(v <= high)).alias("to_high"),
-                F.percentile_approx(F.when(inside, v), PROBES, accuracy).alias("probes")))
+        for n, (i, low, high) in enumerate(ranges):
+            v = F.col(f"v{i}")
+            inside = v.isNotNull() if first else v.between(low, high)
+            cells.append(F.when(inside, F.struct(F.lit(n).alias("range"), _bin(v, low, high, bins).alias("bin"), v.alias("v"))))
+        counted = (vals.select(F.explode(F.array_compact(F.array(*cells))).alias("c")).groupBy("c.range", "c.bin")
+                   .agg(F.count("*").alias("n"), F.min("c.v").alias("low"), F.max("c.v").alias("high")).collect())
+        per_range: dict[int, list] = {}
+        for r in sorted(counted):
+            per_range.setdefault(r["range"], []).append(r)
         following = {}
-        for (target, (low, high)), seen in zip(brackets.items(), vals.agg(*[c.alias(f"c{n}") for n, c in enumerate(cells)]).first()):
-            rank, (first, last) = target[1], outer[target]
-            if seen["below_low"] <= rank < seen["to_low"]:
-                found[target] = low
-            elif seen["below_high"] <= rank < seen["to_high"]:
-                found[target] = high
-            elif rank < seen["below_low"]:
-                outer[target] = following[target] = (first, low)
-            elif rank >= seen["to_high"]:
-                outer[target] = following[target] = (high, last)
+        for target, (rank, low, high) in wanted.items():
+            for r in per_range[ranges.index((target[0], low, high))]:
+                if rank < r["n"]:
+                    break
+                rank -= r["n"]
+            if rank == 0 or r["low"] == r["high"]:
+                found[target] = r["low"]
+            elif rank == r["n"] - 1:
+                found[target] = r["high"]
             else:
-                outer[target] = (low, high)
-                following[target] = _narrower(rank - seen["to_low"], seen["below_high"] - seen["to_low"], seen["probes"], accuracy, low, high)
-        brackets = following
+                following[target] = (rank, r["low"], r["high"])
+        wanted, first = following, False
     return found
 
 

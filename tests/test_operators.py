@@ -22,11 +22,11 @@ from retentia.sources.tables import EXTRACT_SCHEMA, read_extract
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(-1e3, 1e3)), min_size=0, max_size=60),
-       st.sampled_from([20, 100, 10000]))
-def test_exact_quantiles_match_numpy(spark, values, accuracy):
+       st.sampled_from([2, 10, 1000]))
+def test_exact_quantiles_match_numpy(spark, values, bins):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     probs = [0.0, 0.2, 0.25, 0.5, 0.75, 0.8, 1.0]
-    got = exact_quantiles(df, ["x"], probs, accuracy=accuracy)["x"]
+    got = exact_quantiles(df, ["x"], probs, bins=bins)["x"]
     clean = np.array([v for v in values if v is not None])
     assert got["count"] == len(clean)
     if len(clean) == 0:
@@ -36,6 +36,18 @@ def test_exact_quantiles_match_numpy(spark, values, accuracy):
         assert math.isclose(g, float(np.percentile(clean, q * 100)), rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_quantiles_of_extreme_values(spark):
+    """Ranges wider than any number, infinities, neighbouring doubles and tiny values among huge ones."""
+    values = [-math.inf, -1.7e308, -1.0, 5e-324, 1e-323, 1.5e-323, 1.0, math.nextafter(1.0, 2.0), 3.0, 1.7e308, math.inf, math.inf]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,), (math.nan,)], "x double")
+    probs = [k / (len(values) - 1) for k in range(len(values))]
+    for bins in (2, 1000):
+        got = exact_quantiles(df, ["x"], probs, bins=bins, median_as_mean=False)["x"]
+        assert got["count"] == len(values)
+        exact = [round(q * (len(values) - 1), 9).is_integer() and q * (len(values) - 1) % 1 == 0 for q in probs]
+        assert [g for g, e in zip(got["quantiles"], exact) if e] == [v for v, e in zip(values, exact) if e]
+
+
 def test_quantile_fixture_values(spark):
     df = spark.createDataFrame([(10.0,), (20.0,), (30.0,), (40.0,), (1000.0,)], "x double")
     lo, hi = exact_quantiles(df, ["x"], [0.2, 0.8])["x"]["quantiles"]
