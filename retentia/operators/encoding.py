@@ -1,8 +1,7 @@
 """Vocabularies, fill values and scaling statistics of customer columns.
 
-Everything here is fitted with aggregates whose results are small by nature (one row per
-column, or per column level) and returned to the driver as plain Python values that the
-transforming stages turn into literals.
+Fill values and statistics are aggregates with one row per column, returned to the driver as plain
+Python values that the transforming stages turn into literals. Levels are tables of any size.
 """
 
 from __future__ import annotations
@@ -12,31 +11,7 @@ from pyspark.sql import functions as F
 
 from retentia.operators.joins import bounded_broadcast
 from retentia.operators.quantiles import exact_quantiles
-
-MAX_LEVELS = 100_000
-
-
-def level_counts(df: DataFrame, columns: list[str], max_levels: int = MAX_LEVELS) -> dict[str, list[tuple[str, int]]]:
-    """Non-null distinct values of each column with their counts, values compared exactly.
-
-    One shuffle for all columns: rows are stacked to (column, value) and counted, combined
-    map-side, so a very common value costs nothing extra.  A column with more than
-    ``max_levels`` distinct values is not a categorical and raises.
-    """
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
-                                for c in columns]))
-    counted = (df.select(cells.alias("cell")).select("cell.*")
-               .filter(F.col("value").isNotNull())
-               .groupBy("column", "value").count())
-    rows = counted.limit(max_levels * len(columns) + 1).collect()
-    out: dict[str, list[tuple[str, int]]] = {c: [] for c in columns}
-    for r in rows:
-        out[r["column"]].append((r["value"], r["count"]))
-    for c, lv in out.items():
-        if len(lv) > max_levels:
-            raise ValueError(f"column {c!r} has more than {max_levels} distinct values")
-        lv.sort()
-    return out
+from retentia.session import materialize
 
 
 def stacked_cells(df: DataFrame, columns: list[str], *keep: str) -> DataFrame:
@@ -48,10 +23,19 @@ def stacked_cells(df: DataFrame, columns: list[str], *keep: str) -> DataFrame:
 def level_table(cells: DataFrame) -> DataFrame:
     """(column, position, level): each column's distinct non-null values in binary order, from 0.
 
-    Stays a table whatever the number of levels is; nothing is collected."""
-    order = Window.partitionBy("column").orderBy("level")
-    return (cells.filter(F.col("value").isNotNull()).select("column", F.col("value").alias("level")).distinct()
-            .withColumn("position", (F.row_number().over(order) - 1).cast("int")).select("column", "position", "level"))
+    Stays a table whatever the number of levels is. The values are sorted by range into partitions; a
+    level's position is its place within its partition plus what the partitions before it hold, so a
+    column with any number of levels is ranked by many tasks.
+    """
+    ranged = (cells.filter(F.col("value").isNotNull()).select("column", F.col("value").alias("level")).distinct()
+              .repartitionByRange("column", "level").sortWithinPartitions("column", "level")
+              .select("column", "level", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")))
+    ranged = materialize(ranged)      # the places must not change between the two readings
+    parts = ranged.groupBy("column", "part").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("column").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)    # a row per column and partition
+    parts = parts.select("column", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return (ranged.join(bounded_broadcast(parts), ["column", "part"])
+            .select("column", (F.col("row") + F.col("shift")).cast("int").alias("position"), "level"))
 
 
 def label_codes(cells: DataFrame, levels: DataFrame) -> DataFrame:
@@ -79,23 +63,6 @@ def column_modes(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
     return {c: found.get(c) for c in columns}
 
 
-def modes(counts: dict[str, list[tuple[str, int]]]) -> dict[str, str | None]:
-    """Most frequent value per column; ties go to the smallest value in binary order."""
-    out = {}
-    for c, lv in counts.items():
-        best = None
-        for v, n in lv:  # ascending values, so the first maximum is the smallest value
-            if best is None or n > best[1]:
-                best = (v, n)
-        out[c] = best[0] if best else None
-    return out
-
-
-def sorted_levels(counts: dict[str, list[tuple[str, int]]]) -> dict[str, list[str]]:
-    """Distinct values per column in ascending binary (code point) order."""
-    return {c: sorted(v for v, _ in lv) for c, lv in counts.items()}
-
-
 def medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact median of each column over its non-null values (None when it has none)."""
     q = exact_quantiles(df, columns, [0.5])
@@ -127,8 +94,3 @@ def one_hot_cells(levels: dict[str, list[str]], drop_first: bool = True) -> list
         for level in (lv[1:] if drop_first else lv):
             out.append((c, level, f"{c}_{level}"))
     return out
-
-
-def indicator(c: str, level: str):
-    """1 when the column equals the level exactly, else 0 (NULL gives 0)."""
-    return F.when(F.col(c) == F.lit(level), F.lit(1)).otherwise(F.lit(0))

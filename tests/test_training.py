@@ -141,3 +141,43 @@ def test_trained_logistic_attributions_add_up(spark, sf001):
     margins = (model.transform(prep.transform(test)).select("customerID", vector_to_array("rawPrediction")[1].alias("m"))
                .toPandas().set_index("customerID")["m"])
     assert np.allclose(sums.loc[margins.index] + base, margins, rtol=1e-9, atol=1e-9)
+
+
+def test_training_with_very_many_levels(spark, tmp_path):
+    """Any number of texts in a column: made-up customers of whom each has a payment text of their own,
+    but for a few common ones. The saved pipeline scores known, unknown and missing texts alike."""
+    from pyspark.ml import Pipeline, PipelineModel
+    from retentia.operators import preprocess as P
+    from retentia.session import materialize
+    n = 30_000
+    columns = {c: F.lit("No") for c in C.RAW_CATEGORICALS} | {
+        "PaymentMethod": F.when(F.col("id") % 10 == 0, F.lit("Mailed check")).otherwise(F.concat(F.lit("by note "), "id")),
+        "Contract": F.when(F.col("id") % 3 == 0, "One year").otherwise("Month-to-month"), "customerID": F.col("id").cast("string"),
+        "tenure": (F.col("id") % 70).cast("int"), "SeniorCitizen": (F.col("id") % 2).cast("int"),
+        "MonthlyCharges": (F.col("id") % 100).cast("double"), "TotalCharges": (F.col("id") % 1000).cast("string"),
+        "label": ((F.col("id") % 7 < 2) | (F.col("PaymentMethod") == "Mailed check")).cast("double")}
+    rows = spark.range(n, numPartitions=8).withColumns({k: v for k, v in columns.items() if k != "label"}).withColumn("label", columns["label"])
+    prep = Pipeline(stages=[P.CustomerFeatures(), P.ChurnPreprocessor()]).fit(rows)
+    names = prep.stages[-1].feature_names()
+    assert len(names) > 0.9 * n - 1 and len(set(names)) == len(names)
+    data = materialize(TR.model_input(prep.transform(rows)).withColumn("w", F.lit(1.0)))
+    first = data.where("customerID = '17'").first()
+    assert len(first["features"]) == len(names) and first["features"][names.index("PaymentMethod_by note 17")] == 1.0
+    specs = [{"family": "linear", "params": {"max_iter": 8}}, {"family": "boosted_trees", "params": {"rounds": 2, "max_depth": 3}}]
+    for spec in specs:
+        model = PipelineModel(stages=[*prep.stages, TR.make_classifier(spec, float(n), data.columns).fit(data)])
+        path = str(tmp_path / spec["family"])
+        model.save(path)
+        asked = rows.where("id < 3").withColumn("PaymentMethod", F.when(F.col("id") == 0, "never seen").when(F.col("id") == 1, F.col("PaymentMethod")))
+        before, after = (TR.churn_probability(m.transform(asked)).orderBy("id").select("churn_probability").collect() for m in (model, PipelineModel.load(path)))
+        assert before == after and len(before) == 3
+        scored = TR.churn_probability(model.transform(rows)).select("label", F.col("churn_probability").alias("probability"))
+        assert roc_auc(scored.withColumn("g", F.lit(1)), ["g"]).first().roc_auc > 0.6
+
+
+def test_levels_are_ranked_over_many_partitions(spark):
+    from retentia.operators import encoding as E
+    texts = {"a": sorted({f"t{k * 7919 % 3000}" for k in range(3000)}), "b": ["", "Z", "a", "é", "😀"], "c": []}
+    cells = spark.createDataFrame([(c, v) for c, values in texts.items() for v in [*values, *values, None]], "column string, value string").repartition(7)
+    ranks = E.level_table(cells).collect()
+    assert sorted(tuple(r) for r in ranks) == [(c, k, v) for c, values in texts.items() for k, v in enumerate(values)]
