@@ -37,21 +37,20 @@ def record_logit(get, weights: dict[str, float]) -> Column:
 
 def parse_score_requests(spark, base_dir) -> DataFrame:
     """One typed row per customer record of each distinct request, with its batch position."""
-    rows = record_rows(dedupe_requests(read_requests(spark, base_dir)))
+    rows = record_rows(read_requests(spark, base_dir))
     return rows.select("request_id", "endpoint", "record_index", *FIELDS)
 
 
 def validate_customer_records(spark, base_dir) -> DataFrame:
     """Every record with ``valid`` and the sorted names of the fields breaking a rule."""
-    rows = record_rows(dedupe_requests(read_requests(spark, base_dir)))
-    return rows.select("request_id", "record_index", "valid", "errors")
+    return record_rows(read_requests(spark, base_dir), ["request_id"], []).select("request_id", "record_index", "valid", "errors")
 
 
 def align_to_training_columns(spark, base_dir, model: str = C.DEFAULT_LINEAR_MODEL) -> DataFrame:
     """Each record as exactly the model's input terms (ascending), absent or NULL inputs as 0."""
     weights = linear.load_weights(read_table(spark, base_dir, "churn_model_weights"), model)
     terms = sorted(t for t in weights if t != C.INTERCEPT_TERM)
-    rows = record_rows(dedupe_requests(read_requests(spark, base_dir)))
+    rows = record_rows(read_requests(spark, base_dir))
     cols = record_inputs(F.col)
     known = set(cols) & (set(linear.NUMERIC_TERMS) | set(linear.LEVEL_COLUMNS))
     values = [linear.term_value(t, lambda n: cols[n], known) for t in terms]
@@ -62,19 +61,18 @@ def batch_request_summary(spark, base_dir, model: str = C.DEFAULT_LINEAR_MODEL)
     """Per batch request: records received and rejected, predicted churners, high-band count and
     mean churn probability of the valid records.
 
-    Computed on each request's own array with higher-order functions, so there is no explode,
-    no group-by and no shuffle; one invalid record never rejects the rest of its batch.
+    Computed on each request's own array with higher-order functions, before repeated requests are
+    dropped, so no payload is shuffled; one invalid record never rejects the rest of its batch.
     """
     weights = linear.load_weights(read_table(spark, base_dir, "churn_model_weights"), model)
     # Copies of a retried request share its endpoint, so filtering before de-duplicating is
     # exact and lets the filter reach the parquet scan.
     batch_reqs = read_requests(spark, base_dir).filter(F.col("endpoint") == BATCH_ENDPOINT)
-    reqs = with_payload_records(dedupe_requests(batch_reqs))
-    batches = reqs.filter(F.col("_status") == "ok")
-    return summarise_batches(batches, weights)
+    return dedupe_requests(summarise_batches(with_payload_records(batch_reqs), weights)).where("total_customers is not null")
 
 
 def summarise_batches(batches: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """A row per request; its numbers are null where the payload was not accepted."""
     typed = typed_records(F.col("_records"))
     scored = F.transform(typed, lambda r: F.struct(
         (F.size(r.getField("errors")) == 0).alias("ok"),
@@ -82,7 +80,7 @@ def summarise_batches(batches: DataFrame, weights: dict[str, float]) -> DataFram
     probs = F.transform(F.filter(scored, lambda s: s.getField("ok")), lambda s: s.getField("p"))
     return (batches.withColumn("_p", probs)
             .select("request_id", "client_id",
-                    F.size("_records").cast("int").alias("total_customers"),
+                    F.when(F.col("_records").isNotNull(), F.size("_records")).cast("int").alias("total_customers"),
                     (F.size("_records") - F.size("_p")).cast("int").alias("rejected_records"),
                     F.size(F.filter("_p", lambda p: p > C.DECISION_THRESHOLD)).cast("int").alias("high_risk_count"),
                     F.size(F.filter("_p", lambda p: p >= C.HIGH_RISK_FROM)).cast("int").alias("high_band_count"),
@@ -92,8 +90,7 @@ def summarise_batches(batches: DataFrame, weights: dict[str, float]) -> DataFram
 
 def ltv_records(requests: DataFrame) -> DataFrame:
     """Valid record 0 of each distinct '/predict/ltv' request."""
-    ltv = dedupe_requests(requests.filter(F.col("endpoint") == "/predict/ltv"))
-    return record_rows(ltv, ["request_id", "client_id", "received_at"]).filter("valid")
+    return record_rows(requests.filter(F.col("endpoint") == "/predict/ltv"), ["request_id", "client_id", "received_at"]).filter("valid")
 
 
 def flat_ltv_answers(records: DataFrame) -> DataFrame:

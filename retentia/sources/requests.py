@@ -1,7 +1,7 @@
 """The scoring-service request log: payloads -> typed customer records.
 
-Payloads are parsed once with ``try_parse_json`` into Spark's VARIANT type, which keeps JSON
-types, so "a string field must hold a JSON string" and "a number may come as numeric text" are
+Payloads are parsed once, and before repeated requests are dropped, so that only the parsed results a
+job asks for are shuffled by request id. They are parsed with ``try_parse_json`` into Spark's VARIANT type, which keeps JSON types, so "a string field must hold a JSON string" and "a number may come as numeric text" are
 checked with native expressions (no Python per row).
 
 * ``/predict`` and ``/predict/ltv``: the payload must be a JSON object; it is record 0.
@@ -15,6 +15,8 @@ needs no shuffle; exploding that array gives one row per record.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,25 +38,31 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
 
 
 def with_payload_records(requests: DataFrame) -> DataFrame:
-    """Add ``_status`` ('ok', 'invalid_json', 'bad_shape') and ``_records`` (array of VARIANT)."""
+    """Add ``_status`` ('ok', 'invalid_json', 'bad_shape') and ``_records`` (array of VARIANT).
+
+    Each step is a ``transform`` of a one-element array: it reads the result of the step before, where
+    a plain expression would repeat it, parsing included, wherever it is used.
+    """
     # A repeated member is valid JSON; the last one counts.
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value; as part of an array with an end mark, the payload has
     # to be exactly one.
     framed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get(F.col("_framed"), "$", "array<variant>")
-    one = (F.size(whole) == 2) & (F.try_variant_get(F.col("_framed"), "$[1]", "string") == _END_MARK)
-    v = F.when(one, F.element_at(whole, 1))
     is_object = F.col("payload").rlike(r"^[ \t\r\n]*\{")
-    batch = F.try_variant_get(F.col("_v"), f"$.{BATCH_MEMBER}", "array<variant>")
-    records = (F.when(F.col("endpoint").isin(*SINGLE_ENDPOINTS) & is_object, F.array(F.col("_v")))
-               .when(F.col("endpoint") == BATCH_ENDPOINT, batch))
-    return (requests.withColumn("_framed", framed).withColumn("_v", v)
-            .withColumn("_records", F.when(F.col("_v").isNotNull(), records))
-            .withColumn("_status", F.when(F.col("_v").isNull(), F.lit("invalid_json"))
-                        .when(F.col("_records").isNull(), F.lit("bad_shape"))
-                        .otherwise(F.lit("ok")))
-            .drop("_v", "_framed"))
+
+    def value(whole: Column) -> Column:
+        return F.when((F.size(whole) == 2) & (F.try_variant_get(whole[1], "$", "string") == _END_MARK), whole[0])
+
+    def records(v: Column) -> Column:
+        batch = F.try_variant_get(v, f"$.{BATCH_MEMBER}", "array<variant>")
+        found = F.when(F.col("endpoint").isin(*SINGLE_ENDPOINTS) & is_object, F.array(v)).when(F.col("endpoint") == BATCH_ENDPOINT, batch)
+        return F.struct(v.isNull().alias("broken"), F.when(v.isNotNull(), found).alias("records"))
+
+    whole = F.array(F.try_variant_get(framed, "$", "array<variant>"))
+    return (requests.withColumn("_parsed", F.transform(F.transform(whole, value), records)[0])
+            .withColumns({"_records": F.col("_parsed.records"),
+                          "_status": F.when(F.col("_parsed.broken"), "invalid_json").when(F.col("_parsed.records").isNull(), "bad_shape").otherwise("ok")})
+            .drop("_parsed"))
 
 
 # All 19 fields of a record as VARIANT values: one pass over the JSON object per record.
@@ -119,11 +127,15 @@ def typed_records(records: Column) -> Column:
     return F.transform(F.transform(F.transform(records, record_fields), field_parts), typed_fields)
 
 
-def record_rows(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per record of each accepted payload: keys, ``record_index``, typed fields,
-    ``errors`` and ``valid``.  Requests must already be de-duplicated."""
+def record_rows(requests: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None,
+                distinct: Callable[[DataFrame], DataFrame] = dedupe_requests) -> DataFrame:
+    """One row per record of each accepted payload: the ``keep`` columns, ``record_index``, typed
+    ``fields`` (all by default), ``errors`` and ``valid``. ``distinct`` drops repeated requests."""
     keep = keep or ["request_id", "endpoint"]
-    parsed = with_payload_records(requests).filter(F.col("_status") == "ok")
-    exploded = parsed.select(*keep, F.posexplode(typed_records(F.col("_records"))).alias("record_index", "_r"))
+    records = typed_records(F.col("_records"))
+    if fields is not None:
+        records = F.transform(records, lambda r: F.struct(*[r.getField(x).alias(x) for x in [*fields, "errors"]]))
+    reduced = distinct(with_payload_records(requests).select(*keep, records.alias("_typed")))
+    exploded = reduced.select(*keep, F.posexplode("_typed").alias("record_index", "_r"))
     return (exploded.select(*keep, F.col("record_index").cast("int").alias("record_index"), "_r.*")
             .withColumn("valid", F.size("errors") == 0))

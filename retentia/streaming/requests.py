@@ -8,8 +8,8 @@ Design:
   micro-batches and restarts, with its state in the checkpoint.  The state grows with the number
   of distinct request ids (use the RocksDB state store); when the log is known to be ordered by
   ``received_at``, ``dedup_horizon`` bounds it with a watermark instead;
-* everything after de-duplication is stateless and per request: payloads are parsed once, and a
-  request's records are scored inside its own array, so no shuffle follows the de-duplication;
+* payloads are parsed once, and a request's records are scored inside its own array, before the
+  de-duplication, so that it shuffles outcomes and not payloads; no shuffle follows;
 * results go to a parquet file sink with a checkpoint.  The sink's commit log makes the output
   exactly-once: after a crash the query restarts from the checkpoint without loss or copies.
   The score stream writes three kinds of rows (``kind`` = score / reject / summary) into one
@@ -20,6 +20,7 @@ Design:
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from retentia import config as C
 from retentia.functions.labels import predicted_class, risk_level, sigmoid
 from retentia.plans.requests import flat_ltv_answers, record_logit
 from retentia.sources import store
-from retentia.sources.requests import BATCH_ENDPOINT, record_rows, typed_records, with_payload_records
+from retentia.sources.requests import BATCH_ENDPOINT, dedupe_requests, record_rows, typed_records, with_payload_records
 from retentia.sources.tables import REQUEST_SCHEMA
 
 OUTCOME_FIELDS = [
@@ -65,8 +66,9 @@ def _outcome(**values) -> Column:
     return F.struct(*[(values[n] if n in values else F.lit(None)).cast(t).alias(n) for n, t in OUTCOME_FIELDS])
 
 
-def request_outcomes(requests: DataFrame, weights: dict[str, float], kinds=("score", "reject", "summary")) -> DataFrame:
-    """Requests (already de-duplicated) -> one row per outcome.
+def request_outcomes(requests: DataFrame, weights: dict[str, float], kinds=("score", "reject", "summary"),
+                     distinct: Callable[[DataFrame], DataFrame] = dedupe_requests) -> DataFrame:
+    """Requests -> one row per outcome. ``distinct`` drops repeated requests.
 
     * ``score``: a valid record with churn probability, class and risk band;
     * ``reject``: an unparseable payload or bad shape (record_index -1) or an invalid record;
@@ -102,18 +104,18 @@ def request_outcomes(requests: DataFrame, weights: dict[str, float], kinds=("sco
     all_out = F.when(F.col("_status") != "ok", bad).otherwise(
         F.when(F.col("endpoint") == BATCH_ENDPOINT, F.concat(records, F.array(summary))).otherwise(records))
     kept = F.filter(all_out, lambda o: o.getField("kind").isin(*kinds))
-    return (reqs.withColumn("_scored", scored)
-            .withColumn("_probs", F.transform(F.filter("_scored", lambda s: s.getField("ok")), lambda s: s.getField("p")))
-            .select("request_id", "client_id", "received_at", "endpoint", F.explode(kept).alias("o"))
-            .select("request_id", "client_id", "received_at", "endpoint", "o.*"))
+    known = ["request_id", "client_id", "received_at", "endpoint"]
+    found = (reqs.withColumn("_scored", scored)
+             .withColumn("_probs", F.transform(F.filter("_scored", lambda s: s.getField("ok")), lambda s: s.getField("p")))
+             .select(*known, kept.alias("_outcomes")))
+    return distinct(found).select(*known, F.explode("_outcomes").alias("o")).select(*known, "o.*")
 
 
 def start_outcome_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, weights: dict[str, float],
                          kinds=("score", "reject", "summary"), max_files_per_trigger: int | None = None,
                          dedup_horizon: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Start the score/quarantine/summary stream; ``trigger`` defaults to availableNow."""
-    stream = drop_retries(open_request_stream(spark, source, max_files_per_trigger), dedup_horizon)
-    out = request_outcomes(stream, weights, kinds)
+    out = request_outcomes(open_request_stream(spark, source, max_files_per_trigger), weights, kinds, lambda x: drop_retries(x, dedup_horizon))
     return (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .partitionBy("kind").outputMode("append")
             .trigger(**(trigger or {"availableNow": True})).start(sink))
@@ -124,7 +126,7 @@ def start_ltv_stream(spark: SparkSession, source: str, sink: str, checkpoint: st
                      trigger: dict | None = None) -> StreamingQuery:
     """Start the flat-horizon value stream over '/predict/ltv' requests."""
     stream = open_request_stream(spark, source, max_files_per_trigger).filter(F.col("endpoint") == "/predict/ltv")
-    recs = record_rows(drop_retries(stream, dedup_horizon), ["request_id", "client_id", "received_at"]).filter("valid")
+    recs = record_rows(stream, ["request_id", "client_id", "received_at"], distinct=lambda x: drop_retries(x, dedup_horizon)).filter("valid")
     out = flat_ltv_answers(recs).select("request_id", "client_id", "received_at", "predicted_ltv",
                                         "ltv_segment", "ltv_method")
     return (out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
@@ -156,5 +158,4 @@ def read_batch_summaries(spark: SparkSession, sink: str) -> DataFrame:
 
 def batch_outcomes(requests: DataFrame, weights: dict[str, float], kinds=("score", "reject", "summary")) -> DataFrame:
     """The same outcomes computed in one batch over a whole request table (the stream's law)."""
-    from retentia.sources.requests import dedupe_requests
-    return request_outcomes(dedupe_requests(requests), weights, kinds)
+    return request_outcomes(requests, weights, kinds)

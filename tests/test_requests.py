@@ -103,3 +103,10 @@ def test_a_payload_is_exactly_one_json_value(spark):
               '{"a":1},{"b":2}': "invalid_json", "1],[2": "invalid_json", "": "invalid_json", "null": "bad_shape", "[]": "bad_shape"}
     df = spark.createDataFrame([("/predict", p) for p in wanted], "endpoint string, payload string")
     assert {r.payload: r._status for r in with_payload_records(df).collect()} == wanted
+
+
+@pytest.mark.parametrize("job", [RQ.parse_score_requests, RQ.validate_customer_records, RQ.batch_request_summary, RQ.score_ltv_fallback])
+def test_payloads_are_parsed_once_and_not_shuffled(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") + plan.count("parse_json") == 1, plan
+    assert "payload" not in plan[:plan.index("Aggregate")]      # nothing above the de-duplication reads it
