@@ -6,12 +6,12 @@ Python values that the transforming stages turn into literals. Levels are tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentia.operators.joins import bounded_broadcast
 from retentia.operators.quantiles import exact_quantiles
-from retentia.session import materialize
+from retentia.operators.running import running_totals
 
 
 def stacked_cells(df: DataFrame, columns: list[str], *keep: str) -> DataFrame:
@@ -23,19 +23,10 @@ def stacked_cells(df: DataFrame, columns: list[str], *keep: str) -> DataFrame:
 def level_table(cells: DataFrame) -> DataFrame:
     """(column, position, level): each column's distinct non-null values in binary order, from 0.
 
-    Stays a table whatever the number of levels is. The values are sorted by range into partitions; a
-    level's position is its place within its partition plus what the partitions before it hold, so a
-    column with any number of levels is ranked by many tasks.
-    """
-    ranged = (cells.filter(F.col("value").isNotNull()).select("column", F.col("value").alias("level")).distinct()
-              .repartitionByRange("column", "level").sortWithinPartitions("column", "level")
-              .select("column", "level", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")))
-    ranged = materialize(ranged)      # the places must not change between the two readings
-    parts = ranged.groupBy("column", "part").agg(F.min("row").alias("first"), F.count("*").alias("n"))
-    before = Window.partitionBy("column").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)    # a row per column and partition
-    parts = parts.select("column", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
-    return (ranged.join(bounded_broadcast(parts), ["column", "part"])
-            .select("column", (F.col("row") + F.col("shift")).cast("int").alias("position"), "level"))
+    Stays a table whatever the number of levels is, and many tasks rank the levels of one column."""
+    levels = (cells.filter(F.col("value").isNotNull()).select("column", F.col("value").alias("level")).distinct()
+              .withColumn("one", F.lit(1)))
+    return running_totals(levels, ["column"], "level", "one").select("column", F.col("one_before").cast("int").alias("position"), "level")
 
 
 def label_codes(cells: DataFrame, levels: DataFrame) -> DataFrame:

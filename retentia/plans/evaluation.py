@@ -77,8 +77,9 @@ def evaluate_holdout_models(spark, base_dir, output: str | None = None):
     """Counts, metrics, ROC AUC and the best model by recall per run, at each model's catalog
     threshold; the metrics report is written per run."""
     ev = evaluate_models(spark, base_dir)
-    store.write(ev, f"{output or run_folder(spark, 'model_evaluation')}/report", partitionBy="run_id")
-    return ev
+    folder = f"{output or run_folder(spark, 'model_evaluation')}/report"
+    store.write(ev, folder, partitionBy="run_id")
+    return store.read(spark, folder, schema=ev.schema).select(*ev.columns)
 
 
 def write_metrics_reports(ev: DataFrame, folder: str) -> str:
@@ -106,6 +107,18 @@ def export_metrics_report(spark, base_dir, folder: str | None = None):
     return read_metrics_reports(spark, folder)
 
 
+def tune_decision_thresholds(spark, base_dir, miss_cost: float = 3.0):
+    """Each model's cheapest churn threshold, where a missed churner costs ``miss_cost`` times a needless
+    retention offer, with the cost at the threshold that the catalog declares (0.5 if it lists none)."""
+    scores = _scores(spark, base_dir).where(~F.isnan("probability"))
+    cat = _catalog(spark, base_dir).select(F.col("model_name").alias("_m"), "decision_threshold")
+    declared = (scores.join(bounded_broadcast(cat), scores["model_name"] == cat["_m"], "left")
+                .withColumn("_t", F.coalesce("decision_threshold", F.lit(C.DECISION_THRESHOLD))))
+    counts = V.confusion_counts(declared, KEYS, F.col("_t"))
+    return V.cheapest_thresholds(scores, KEYS, miss_cost).join(counts, KEYS).select(
+        *KEYS, "threshold", "cost", "precision", "recall", (F.col("fn") * float(miss_cost) + F.col("fp")).alias("current_cost"))
+
+
 def churn_risk_level(spark, base_dir):
     """Risk band of every holdout probability (unrounded)."""
     s = _scores(spark, base_dir).filter(F.col("probability").isNotNull())
