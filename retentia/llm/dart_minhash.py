@@ -7,8 +7,8 @@ of those the earliest per coordinate. Two documents agree in a coordinate with a
 to their weighted Jaccard similarity. A document needs some hundred darts, however long it is.
 
 Documents that agree in a whole band of coordinates become candidates. Each one is compared with one
-document of its band, another one in every band, so a large group of near copies costs a few
-comparisons per document and not one per pair. Where a band still holds documents that aren't
+document of its band. Bands that share most of their documents mostly share that one too, so a large
+group of near copies costs a few comparisons per document and not one per pair. Where a band still holds documents that aren't
 connected, they are compared with further documents of the band, and the pairs that remain in the end
 one by one, so no candidate link is lost. Before that, documents and pairs are left out whose runs of
 words that no other document has rule out the similarity by themselves.
@@ -254,8 +254,9 @@ def _count_pairs(rest: DataFrame) -> int:
 
 
 def _pairs_with_one(rest: DataFrame, turn: int) -> DataFrame:
-    """One text of each band with all texts of the band's other components."""
-    one = rest.groupBy("band").agg(F.min(F.struct(F.xxhash64("copy", "band", F.lit(turn)), "copy", "component")).alias("one"))
+    """One text of each band with all texts of the band's other components. Bands with many texts in
+    common mostly agree on that text, so a text is sent to few others in a turn."""
+    one = rest.groupBy("band").agg(F.min(F.struct(F.xxhash64("copy", F.lit(turn)), "copy", "component")).alias("one"))
     return (rest.join(one, "band").where(F.col("component") != F.col("one.component"))
             .select(F.col("one.copy").alias("a"), F.col("copy").alias("b")).distinct())
 
@@ -285,7 +286,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = materialize(rows.groupBy("copy").agg(F.min(F.struct("id", "rows")).alias("first")).select("copy", "first.*"))
 
     banded = signed.where("bands is not null").select("copy", F.explode("bands").alias("band")).distinct()
-    shared = banded.groupBy("band").agg(F.min(F.struct(F.xxhash64("copy", "band"), "copy")).getField("copy").alias("a"),
+    shared = banded.groupBy("band").agg(F.min(F.struct(F.xxhash64("copy", F.lit(0)), "copy")).getField("copy").alias("a"),
                                         F.min("copy").alias("low"), F.max("copy").alias("high")).where("low <> high")
     crowded = materialize(banded.join(shared.select("band", "a"), "band"))
     compared = crowded.where("copy <> a").select("a", F.col("copy").alias("b")).distinct()
