@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from retentia.llm import dart_minhash, projection_forest, sharding, source_mix
+from retentia.llm import components, dart_minhash, projection_forest, sharding, source_mix
 from retentia.llm.bytetext import text_slices
 from retentia.llm.components import connected_components
 
@@ -25,7 +25,10 @@ def groups(pairs):
     return sorted(map(sorted, out.values()))
 
 
-def test_components(spark):
+@pytest.mark.parametrize("links_per_task", [1_000_000, 20])
+def test_components(spark, monkeypatch, links_per_task):
+    """In one task, and in several that have to agree."""
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     links = [(1, 2), (2, 3), (3, 1), (5, 4), (9, 9), (None, 1)] + [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(200, 230)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert groups((r["node"], r["component"]) for r in found) == [[1, 2, 3], [4, 5], [7, *range(200, 230)], list(range(100, 141))]
