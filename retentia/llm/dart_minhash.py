@@ -198,44 +198,72 @@ def _own_runs(texts: DataFrame) -> DataFrame:
     return materialize(sums.select("copy", "own", (F.col("total") - F.col("own")).alias("common")))
 
 
-def _similar_in_blocks(pairs: DataFrame, rest: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """As ``_similar``, for texts that have many partners each, most of them in common.
+def _links_in_task(texts: list[tuple], similarity: float) -> list[tuple[int, int]]:
+    """Links between the texts of one task, given as (block, other, copy, component, own, common, bands, runs, weight).
+
+    Texts are compared if they share a band but no component, and if their own runs don't rule the
+    similarity out. Texts that links of this task connect by then are left alone, so there are fewer
+    links than texts.
+    """
+    block, other, copy, component, own, common = (np.array([t[k] for t in texts]) for k in range(6))
+    names, which = np.unique(np.concatenate([t[6] for t in texts]), return_inverse=True)
+    member = np.zeros((len(texts), len(names)), np.float32)
+    member[np.repeat(np.arange(len(texts)), [len(t[6]) for t in texts]), which] = 1
+    meet = (member @ member.T > 0) & (component[:, None] != component)
+    if block[0] != other[0]:      # each block has a task of its own for the pairs within it
+        meet &= block[:, None] != block
+    # two texts have at most the smaller ``common`` in common, and what they own adds to what they don't
+    meet &= np.minimum(common[:, None], common) >= similarity * (own[:, None] + own + np.maximum(common[:, None], common))
+    root, links = np.arange(len(texts)), []
+    for x, y in zip(*np.nonzero(np.triu(meet, 1))):
+        if root[x] == root[y]:
+            continue
+        (runs, weight), (others, heavy) = texts[x][7:], texts[y][7:]
+        at = np.minimum(np.searchsorted(runs, others), len(runs) - 1)
+        both = np.minimum(weight[at], heavy)[runs[at] == others].sum()
+        if both >= similarity * (weight.sum() + heavy.sum() - both):
+            root[root == root[y]] = root[x]
+            links.append((int(copy[x]), int(copy[y])))
+    return links
+
+
+def _similar_in_blocks(rest: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all similar texts of ``rest``, which share a band but no component yet.
 
     Texts that are connected by bands are dealt into blocks, and each text is sent once to every pair
-    of blocks that compares it, not once for every partner.
+    of blocks. Pairs of texts are formed where both are, and never listed.
     """
     clusters = connected_components(rest.select(F.col("band").alias("a"), F.col("copy").alias("b")))
-    members = materialize(clusters.join(rest.select(F.col("copy").alias("node")).distinct(), "node"))
-    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
-    dealt = materialize(members.join(blocks, "component").select("node", "component", F.expr("pmod(xxhash64(node), blocks)").alias("block")))
-    one, other = dealt.toDF("a", "component", "x"), dealt.select("node", "block").toDF("b", "y")
-    placed = materialize(pairs.join(one, "a").join(other, "b").select(F.xxhash64("component", F.least("x", "y"), F.greatest("x", "y")).alias("task"), "a", "b"))
-    wanted = placed.select("task", F.explode(F.array("a", "b")).alias("copy")).distinct()
-    sent = (wanted.join(docs.dropDuplicates(["copy"]), "copy").select("task", F.col("copy").alias("a"), F.lit(None).cast("bigint").alias("b"), "text")
-            .unionByName(placed.withColumn("text", F.lit(""))).repartition("task").sortWithinPartitions("task", F.col("b").asc_nulls_first()))
+    texts = rest.groupBy("copy").agg(*[F.min(c).alias(c) for c in ("component", "own", "common")], F.collect_set("band").alias("bands"))
+    dealt = materialize(texts.join(clusters.toDF("copy", "cluster"), "copy"))
+    blocks = dealt.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    placed = dealt.join(blocks, "cluster").withColumn("block", F.expr("pmod(xxhash64(copy), blocks)")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    task = F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("task")
+    sent = (placed.join(docs.dropDuplicates(["copy"]).select("copy", "text"), "copy")
+            .select("text", task, "block", "other", "copy", "component", "own", "common", "bands").repartition("task").sortWithinPartitions("task"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, known = None, {}
+        task, held = None, []
+
+        def links() -> pa.RecordBatch:
+            found = _links_in_task(held, similarity) if len(held) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
         for batch in batches:
-            tasks, copies, partners = batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            found = []
-            for lo, hi, texts in text_slices(batch.column(3)):
-                text, hashes, weights = bags(texts)
+            columns = [c.to_pylist() for c in batch.columns[1:]]
+            for lo, hi, some in text_slices(batch.column(0)):
+                text, hashes, weights = bags(some)
                 edge = np.searchsorted(text, np.arange(hi - lo + 1))
                 for row in range(lo, hi):
-                    if tasks[row] != task:
-                        task, known = tasks[row], {}
-                    if partners[row] is None:
-                        known[copies[row]] = tuple(x[edge[row - lo]:edge[row - lo + 1]].copy() for x in (hashes, weights))
-                        continue
-                    (runs, weight), (own, heavy) = known[copies[row]], known[partners[row]]
-                    at = np.minimum(np.searchsorted(runs, own), len(runs) - 1)
-                    common = np.minimum(weight[at], heavy)[runs[at] == own].sum()
-                    if common >= similarity * (weight.sum() + heavy.sum() - common):
-                        found.append(row)
-            yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(found, pa.int64())), batch.column(2).take(pa.array(found, pa.int64()))], names=["a", "b"])
+                    if columns[0][row] != task:
+                        yield links()
+                        task, held = columns[0][row], []
+                    own = slice(edge[row - lo], edge[row - lo + 1])
+                    held.append((*[c[row] for c in columns[1:]], hashes[own].copy(), weights[own].copy()))
+        yield links()
 
-    return sent.select("task", "a", "b", "text").mapInArrow(compare, "a bigint, b bigint")
+    return sent.mapInArrow(compare, "a bigint, b bigint")
 
 
 def _open_texts(crowded: DataFrame, groups: DataFrame) -> DataFrame:
@@ -261,15 +289,6 @@ def _pairs_with_one(rest: DataFrame, turn: int) -> DataFrame:
             .select(F.col("one.copy").alias("a"), F.col("copy").alias("b")).distinct())
 
 
-def _all_pairs(rest: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of texts of different components in a band that can be similar: two texts have at most
-    the smaller ``common`` in common, and what they own adds to what they don't."""
-    x, y = rest.alias("x"), rest.alias("y")
-    possible = F.least("x.common", "y.common") >= similarity * (F.col("x.own") + F.col("y.own") + F.greatest("x.common", "y.common"))
-    return (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.copy") < F.col("y.copy")) & (F.col("x.component") != F.col("y.component")) & possible)
-            .select(F.col("x.copy").alias("a"), F.col("y.copy").alias("b")).distinct())
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """(id_col, copy, component, first_copy, first_id, first_rows) for every row of ``docs``.
 
@@ -309,7 +328,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             break
         last = pairs <= enough or (found is not None and 100 * found < rest.count())   # further turns would find little
         turn += 1
-        more = materialize(_similar_in_blocks(_all_pairs(rest, similarity), rest, docs, similarity) if last
+        more = materialize(_similar_in_blocks(rest, docs, similarity) if last
                            else _similar(_pairs_with_one(rest, turn), docs, first, similarity))
         found = more.count()
         if found:

@@ -132,16 +132,18 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
-def test_pairs_of_a_crowded_band(spark, monkeypatch):
-    monkeypatch.setattr(dart_minhash, "BLOCK_TEXTS", 8)
+@pytest.mark.parametrize("block_texts", [8, 256])
+def test_links_in_a_crowded_band(spark, monkeypatch, block_texts):
+    """The links found are right, and connect all that brute force connects, within blocks and across."""
+    monkeypatch.setattr(dart_minhash, "BLOCK_TEXTS", block_texts)
     texts = {k: " ".join(words(1, 100) + words(50 + k % 5, 6) + words(k, 4 * (k % 7) + 1)) for k in range(100, 140)}
     docs = spark.createDataFrame([(k, k, v) for k, v in texts.items()], "id long, copy long, text string")
     rest = dart_minhash._own_runs(docs).selectExpr("7L as band", "copy", "copy as component", "own", "common")
-    pairs = dart_minhash._all_pairs(rest, 0.8)
-    found = {(r["a"], r["b"]) for r in dart_minhash._similar_in_blocks(pairs, rest, docs, 0.8).collect()}
+    found = {(min(r["a"], r["b"]), max(r["a"], r["b"])) for r in dart_minhash._similar_in_blocks(rest, docs, 0.8).collect()}
     bags = {k: collections.Counter(zip(*[v.split()[i:] for i in range(5)])) for k, v in texts.items()}
     expected = {(a, b) for a in texts for b in texts if a < b and (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total()}
-    assert found == expected and len(expected) <= pairs.count() < 40 * 39 / 2
+    joined = lambda links: groups(zip(*map(list, components.join_links(*map(np.array, zip(*links))))))
+    assert found <= expected and joined(found) == joined(expected) and len(expected) > 40
 
 
 def test_near_duplicates_that_meet_through_an_unlike_text(spark, monkeypatch):
