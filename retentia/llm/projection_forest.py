@@ -143,8 +143,14 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     distinct = usable.join(classes, "vector_id").where(F.col("id").eqNullSafe(F.col("least")))
     placed = materialize(distinct.select(F.explode(F.array(*[F.xxhash64("group", F.lit(t)) for t in range(TREES)])).alias("node"),
                                          "vector_id", "vector").dropDuplicates(["node", "vector_id"]))
+    before = None
     while (split := _split_large(placed)) is not None:
         placed = split
+        # vectors of one direction can't be told apart: once no other node is too large, they stay together
+        sizes = placed.groupBy("node").agg(F.count("*").alias("n")).agg(F.sum("n"), F.max("n"), F.count_if(F.col("n") > LEAF_ROWS)).first()
+        if sizes == before:
+            break
+        before = sizes
 
     leaves = placed.groupBy("vector_id").agg(F.collect_list("node").alias("leaves"))
     compared = materialize(placed.join(leaves, "vector_id").join(classes, "vector_id").select("node", "vector_id", "vector", "leaves", "copies")

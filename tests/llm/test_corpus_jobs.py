@@ -87,6 +87,15 @@ def test_linked_vectors(spark, monkeypatch):
     assert all(found[k]["n_links"] == 0 and found[k]["component_id"] == k and found[k]["kept"] for k, _, _ in odd)
 
 
+def test_vectors_of_one_direction_are_all_linked(spark):
+    """More multiples of one vector than a leaf holds: no plane separates them."""
+    rows = [(k, [float(k + 1) * x for x in (1.0, -2.0, 0.5, 3.0)], 1) for k in range(1300)]
+    found = projection_forest.link_vectors(spark.createDataFrame(rows, "vec_id int, embedding array<double>, label int")).collect()
+    assert len(found) == 1300 and all(r["n_links"] == 1299 and r["component_id"] == 0 for r in found)
+    empty = spark.createDataFrame([], "vec_id int, embedding array<double>, label int")
+    assert projection_forest.link_vectors(empty).count() == 0
+
+
 def test_mix_follows_the_targets(spark):
     rows = [(k, "w " * (k % 7), "big" if k % 3 else ["a", "b", None][k % 9 // 3], k) for k in range(3000)] + [(None, None, "a", 0)] * 2
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string, size int").repartition(5)
