@@ -5,7 +5,8 @@ paths that hold much text and punctuation each; menus and notices sit under many
 path, the mean text length is weighted by the mean number of punctuation marks; the values are
 smoothed along the page, and what exceeds a share of the highest one marks the elements that hold
 the article. Everything readable in those elements is returned, headings included. Elements whose tag,
-class, id or role says that they are something else (menus, adverts, comments ...) are never read.
+class, id or role says that they are something else (menus, adverts, comments ...) aren't read, unless
+they are wrapped around the article itself, as forms and layout elements of whole pages are.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, functions as F, types as T
 # Tags whose content isn't part of an article.
 SKIPPED = set("""aside button canvas dialog embed fieldset footer form frame head iframe input label map menu nav
     noscript object option select svg template""".split())
+# Of these, the ones that are also wrapped around whole pages.
+WRAPPERS = {"fieldset", "form"}
 # Tags whose content isn't markup.
 RAW = {"script", "style", "textarea", "title", "xmp", "noembed"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -31,6 +34,9 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 OTHER_PARTS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|
     disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|outbrain|pagination|popup|promo\w*|related|replies|share|
     sharing|sidebar|site-header|page-header|social|sponsor\w*|subscribe|taboola|toolbar|widget)(?:$|[\s_-])""", re.X | re.I)
+# Words in names that say what stands beside an element: with-sidebar, no-comments.
+BESIDE = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S+", re.I)
+READERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.I)
 
 _TOKEN = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)(?:>|\Z)|[!?/][^>]*+(?:>|\Z))""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -40,9 +46,34 @@ THRESHOLD = 0.2       # of the highest smoothed value
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+def _without_other_parts(blocks: list[tuple], doubtful: set[int]) -> list[tuple]:
+    """The blocks outside of ``doubtful`` elements, or in those that are wrapped around the article.
+
+    Such an element holds the article or main element with most of the page's running text, or three
+    quarters of that text if no article or main element has text outside of it.
+    """
+    held, marked, total = dict.fromkeys(doubtful, 0), dict.fromkeys(doubtful, 0), 0
+    other: set[int] = set()
+    for path, elements, text in blocks:
+        if path[-1] in HEADINGS:
+            continue
+        article = max((e for name, e in zip(path, elements) if name in ("article", "main")), default=0)
+        around = doubtful.intersection(elements)
+        if article and len(other) < len(doubtful):
+            other |= doubtful - around
+        if _PUNCTUATION.search(text):
+            total += len(text)
+            for e in around:
+                held[e] += len(text)
+                marked[e] += len(text) if e < article else 0
+    other = {e for e in doubtful if 2 * marked[e] <= total and (e in other or 4 * held[e] <= 3 * total)}
+    return [x for x in blocks if other.isdisjoint(x[1])]
+
+
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]:
     """(tag path, the elements on it by number, text) of each block outside of other parts of the page."""
     out, stack, skipping = [], [("", 0)], 0      # skipping: depth of the element that isn't read
+    doubtful: set[int] = set()                   # elements that are another part or a wrapper
     words: list[str] = []
     path: tuple | None = None
     at = number = 0
@@ -96,13 +127,16 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]
                         break
             number += 1
             stack.append((name, number))
-            said = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3]))
+            said = BESIDE.sub("", " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])))
             if not skipping and name not in ("html", "body", "main", "article") and (name in SKIPPED or said and OTHER_PARTS.search(said)):
-                skipping = len(stack)
+                if name in SKIPPED - WRAPPERS or READERS.search(said):
+                    skipping = len(stack)
+                else:
+                    doubtful.add(number)
         if skipping and len(stack) < skipping:
             skipping = 0
     close()
-    return out
+    return _without_other_parts(out, doubtful) if doubtful else out
 
 
 def main_text(html: str | None) -> str:
