@@ -104,17 +104,18 @@ _PARTS = re.compile(rf" ?{_LETTERS}+(?=[\x00-@\[-`{{-\x7F]|\Z)| ?[!-/:-@\[-`{{-~
 class WordwiseEncoder:
     """Byte-level BPE with each distinct word encoded once.
 
-    Strings of special tokens in a text are ordinary text.
+    Where a text spells a special token, it gets that token's id, as the tokenizers library does.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.width = "H" if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else "I"
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
+        added = sorted((x.content for x in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
 
     def _learn(self, parts: list[str]) -> None:
         """Parts without line breaks are encoded as lines of longer texts, which takes far less time."""
@@ -129,11 +130,17 @@ class WordwiseEncoder:
         for part, found in zip(others, self.tokenizer.encode_batch_fast(list(others), add_special_tokens=False)):
             self.known[part] = array(self.width, found.ids).tobytes()
 
+    def _split(self, text: str) -> list[str]:
+        """Parts that are encoded apart: special tokens first, since words end where one stands."""
+        if self.added is None or not self.added.search(text):
+            return _PARTS.findall(text)
+        return [x for k, piece in enumerate(self.added.split(text)) for x in ([piece] if k % 2 else _PARTS.findall(piece))]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, in the width of the vocabulary."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        split = [_PARTS.findall(text or "") for text in texts]
+        split = [self._split(text or "") for text in texts]
         if new := [x for x in set().union(*split) if x not in self.known]:
             self._learn(new)
         get = self.known.__getitem__
@@ -260,4 +267,4 @@ def read_token_files(files: DataFrame, with_ids: bool = False) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *columns[1:], *([pa.array([x.tolist() for x in found], pa.list_(pa.int64()))] * with_ids)],
                                                  names=[f.name for f in fields])
 
-    return files.repartition("path").mapInArrow(read, T.StructType(fields))
+    return files.repartition(max(1, files.count())).mapInArrow(read, T.StructType(fields))   # a task for each file
