@@ -7,8 +7,8 @@ the strongest response of every filter; a hidden layer turns a chunk into eviden
 evidence of all chunks becomes one probability. Chunks cover the whole text, so a long text costs
 in proportion to its length and none of it is left out.
 
-Training happens on the driver, on a bounded sample: at most ``per_class`` labelled documents of
-each class, and of each at most ``sample_bytes`` bytes, in pieces spread evenly over the text.
+Training happens on the driver, on a bounded sample: the whole texts of at most ``per_class`` labelled
+documents of each class.
 Scoring runs in the executors over every row.
 """
 
@@ -29,7 +29,7 @@ EMBEDDING, FILTERS, HIDDEN = 8, 32, 16
 RECENT, LAGS = 256, 32
 
 PER_CLASS = 1500
-SAMPLE_BYTES = 4096
+SLICE_BYTES = 1_000_000      # of texts that are worked on together
 EPOCHS = 12
 GOOD_FROM = 0.3
 
@@ -182,10 +182,13 @@ class ByteConvNet:
             order = r.permutation(len(labels))
             for lo in range(0, len(order), batch):
                 chosen = order[lo:lo + batch]
-                (_, _, texts), = text_slices(column.take(pa.array(chosen)), 1 << 40)
+                total = dict.fromkeys(self.p, 0)
+                for first, last, texts in text_slices(column.take(pa.array(chosen)), SLICE_BYTES):
+                    for k, g in self.gradients(texts, labels[chosen[first:last]]).items():
+                        total[k] = total[k] + g * ((last - first) / len(chosen))
                 step += 1
                 now = rate * min(1.0, step / 20) * (1 - step / (steps + 1))
-                for k, g in self.gradients(texts, labels[chosen]).items():
+                for k, g in total.items():
                     mean[k] = 0.9 * mean[k] + 0.1 * g
                     square[k] = 0.99 * square[k] + 0.01 * g * g
                     self.p[k] -= (now * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
@@ -193,11 +196,10 @@ class ByteConvNet:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "quality", per_class: int = PER_CLASS, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
+                    label_col: str = "quality", per_class: int = PER_CLASS) -> DataFrame:
     """(text, label): at most ``per_class`` documents of each class, chosen by a hash of their id.
 
-    Ids with contradicting labels, and labels other than 0 and 1, aren't used. A text longer than
-    ``sample_bytes`` is represented by eight pieces at even distances.
+    Ids with contradicting labels, and labels other than 0 and 1, aren't used. Null texts are empty ones.
     """
     clear = (labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id"))
              .agg(F.min(label_col).alias("label"), F.max(label_col).alias("other")).where("label = other"))
@@ -205,12 +207,9 @@ def training_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     for value in (0, 1):
         some = clear.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(per_class)
         chosen = some if chosen is None else chosen.unionByName(some)
-    piece = sample_bytes // 8
-    found = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("bytes"))
-             .join(F.broadcast(chosen.select("id", "label")), "id").withColumn("n", F.octet_length("bytes")))
-    pieces = F.concat(*[F.expr(f"substring(bytes, 1 + int(bigint(n - {piece}) * {k} / 7), {piece})") for k in range(8)])
-    return found.select(F.when(F.col("n") > sample_bytes, pieces).otherwise(F.col("bytes")).alias("text"), "label",
-                        F.xxhash64("id", "bytes").alias("at"))
+    return (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("bytes"))
+            .join(F.broadcast(chosen.select("id", "label")), "id")
+            .select(F.col("bytes").alias("text"), "label", F.xxhash64("id", "bytes").alias("at")))
 
 
 def train(docs: DataFrame, labels: DataFrame, **columns) -> ByteConvNet:
@@ -233,7 +232,7 @@ def score_documents(docs: DataFrame, model: ByteConvNet, text_col: str = "text",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, texts in text_slices(batch.column(0), 1_000_000):
+            for lo, hi, texts in text_slices(batch.column(0), SLICE_BYTES):
                 p = shared.value.probabilities(texts)
                 yield pa.RecordBatch.from_arrays(
                     [*(c[lo:hi] for c in batch.columns[1:]), pa.array(p), pa.array((p >= GOOD_FROM).astype(np.int32))], names=names)
@@ -248,7 +247,7 @@ def keep_good(docs: DataFrame, model: ByteConvNet, text_col: str = "text") -> Da
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.probabilities(texts) for _, _, texts in text_slices(batch.column(at), 1_000_000)]
+            scores = [shared.value.probabilities(texts) for _, _, texts in text_slices(batch.column(at), SLICE_BYTES)]
             if scores:
                 yield batch.filter(pa.array(np.concatenate(scores) >= GOOD_FROM))
 
