@@ -96,6 +96,21 @@ def test_vectors_of_one_direction_are_all_linked(spark):
     assert projection_forest.link_vectors(empty).count() == 0
 
 
+@pytest.mark.parametrize("noise", [0.02, 0.08])
+def test_all_links_of_a_large_group(spark, noise):
+    """Near copies that make up more than a leaf, with other vectors and small groups around them."""
+    r = np.random.default_rng(3)
+    centres = np.concatenate([np.zeros(5000, int), np.arange(1, 1001).repeat(2)])
+    vectors = (r.standard_normal((1001, 16))[centres] + noise * 4 * r.standard_normal((7000, 16))).round(3)
+    rows = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id int, embedding array<double>, label int")
+    found = projection_forest.link_vectors(rows).toPandas().sort_values("vec_id")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93) & ~np.eye(7000, dtype=bool)
+    got, exact = found["n_links"].to_numpy(), linked.sum(1)
+    assert (got <= exact).all() and exact[:5000].sum() > 10**6
+    assert got[:5000].sum() >= 0.999 * exact[:5000].sum() and got[5000:].sum() >= 0.97 * exact[5000:].sum()
+
+
 def test_mix_follows_the_targets(spark):
     rows = [(k, "w " * (k % 7), "big" if k % 3 else ["a", "b", None][k % 9 // 3], k) for k in range(3000)] + [(None, None, "a", 0)] * 2
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string, size int").repartition(5)
