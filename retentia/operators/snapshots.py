@@ -38,14 +38,27 @@ def current_rows(extract: DataFrame, *key: str) -> DataFrame:
     return picked.select(*key, *[F.col(f"best.row.{c}").alias(c) for c in others])
 
 
-def merge_snapshots(state: DataFrame | None, load: DataFrame, key: str = C.ID) -> DataFrame:
+def merge_snapshots(state: DataFrame | None, load: DataFrame, *key: str) -> DataFrame:
     """Upsert a load into a current-state table: inserts new keys, replaces older snapshots.
 
     A late row (older ``as_of``) never replaces a newer snapshot; re-merging a load changes nothing.
     """
     load = load.select(*(state.columns if state is not None else load.columns))
     both = load if state is None else state.unionByName(load)
-    return current_rows(both, key)
+    return current_rows(both, *key)
+
+
+def versions(snapshots: DataFrame, tracked: list[str], key: str = C.ID, at: str = C.AS_OF) -> DataFrame:
+    """The states of every key with the time each was valid: key, valid_from, valid_to, ``tracked``.
+
+    ``snapshots`` has one row per key and time. A snapshot in which a tracked column differs from the
+    one before starts a version; null equals null and NaN equals NaN. The last version has no end.
+    """
+    one = Window.partitionBy(key).orderBy(at)
+    now = F.struct(*tracked)
+    starts = (snapshots.select(key, at, *tracked).withColumn("_before", F.lag(now).over(one))
+              .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(now)))
+    return starts.select(key, F.col(at).alias("valid_from"), F.lead(at).over(one).alias("valid_to"), *tracked)
 
 
 def late_rows(extract: DataFrame, key: str = C.ID, bucket: str = "hour") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from retentia import config as C
 from retentia.functions.labels import risk_level
 from retentia.operators import evaluation as V
+from retentia.operators.calibration import isotonic_rates
 from retentia.operators.joins import bounded_broadcast
 from retentia.plans.sqltext import RISK
 from retentia.session import run_folder
@@ -119,6 +120,12 @@ def tune_decision_thresholds(spark, base_dir, miss_cost: float = 3.0):
         *KEYS, "threshold", "cost", "precision", "recall", (F.col("fn") * float(miss_cost) + F.col("fp")).alias("current_cost"))
 
 
+def calibrate_churn_probabilities(spark, base_dir):
+    """The real churn rate behind every score of each trained model, since class-balanced training
+    overstates churn. Higher scores never get lower rates."""
+    return isotonic_rates(_scores(spark, base_dir), KEYS)
+
+
 def churn_risk_level(spark, base_dir):
     """Risk band of every holdout probability (unrounded)."""
     s = _scores(spark, base_dir).filter(F.col("probability").isNotNull())
