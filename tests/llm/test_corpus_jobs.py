@@ -142,7 +142,10 @@ def test_mix_follows_the_targets(spark):
     assert source_mix.plan_mix(docs.limit(0)).count() == 0 and source_mix.mix(docs.limit(0)).count() == 0
 
 
-def test_shards_are_even_and_gapless(spark):
+@pytest.mark.parametrize("rows_per_range", [50_000, 200])
+def test_shards_are_even_and_gapless(spark, monkeypatch, rows_per_range):
+    """With ranges as sampled at first, and with most of them subdivided."""
+    monkeypatch.setattr(sharding, "ROWS_PER_RANGE", rows_per_range)
     rows = [(k, f"text {k} " * (k % 50), 1) for k in range(4000)] + [(9000 + k, "a common text", 1) for k in range(3000)] + [(7, "the same row", 1)] * 3000 + [(None, None, 1)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, shard int").repartition(6)
     found = sharding.assign_shards(docs).toPandas()
@@ -153,6 +156,8 @@ def test_shards_are_even_and_gapless(spark):
     assert sorted(found["text_crc32"]) == sorted(zlib.crc32((t or "").encode()) for _, t, _ in rows)
     single = {zlib.crc32(t.encode()) for _, t, _ in rows[:4000]}
     assert (found[found["text_crc32"].isin(single)].groupby("text_crc32")["shard"].nunique() == 1).all()
+    short = spark.createDataFrame([(k, None if k < 3000 else f"text {k} " * 200) for k in range(4000)], "doc_id int, text string")
+    assert sharding.assign_shards(short).where("size = 1").select("shard").distinct().count() == 1
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
