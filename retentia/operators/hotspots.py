@@ -23,6 +23,7 @@ def find_hotspots(rows: DataFrame, attributes: list[str], min_percent: float) ->
     """
     values = F.array_compact(F.array(*[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in attributes]))
     profiles = materialize(rows.groupBy(values.alias("values")).agg(F.count("*").alias("n"), F.sum("label").alias("churned")))
+    profiles = profiles.repartition(max(profiles.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism))   # few bytes, much work
     everyone = profiles.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("churned"), F.lit(0)).alias("churned")).first()
     large = F.col("n") * 100 >= min_percent * everyone["n"]
     single = profiles.select("n", F.explode("values").alias("value")).groupBy("value").agg(F.sum("n").alias("n")).where(large)
