@@ -181,3 +181,16 @@ def test_levels_are_ranked_over_many_partitions(spark):
     cells = spark.createDataFrame([(c, v) for c, values in texts.items() for v in [*values, *values, None]], "column string, value string").repartition(7)
     ranks = E.level_table(cells).collect()
     assert sorted(tuple(r) for r in ranks) == [(c, k, v) for c, values in texts.items() for k, v in enumerate(values)]
+
+
+def test_training_input_is_dealt_over_many_tasks(spark):
+    """In an order that depends on the rows alone, and with sparse vectors."""
+    from pyspark.ml.functions import array_to_vector
+    rows = spark.range(120_000).select(F.col("id").cast("string").alias(C.ID), F.lit(1.0).alias("label"),
+                                       array_to_vector(F.array(F.col("id").cast("double"), *[F.lit(0.0)] * 9)).alias("features"))
+    dealt = TR.training_vectors(rows)
+    assert dealt.rdd.getNumPartitions() == 11
+    assert dealt.rdd.glom().map(lambda part: [r[C.ID] for r in part]).collect() == (
+        TR.training_vectors(rows.repartition(5)).rdd.glom().map(lambda part: [r[C.ID] for r in part]).collect())
+    assert "SparseVector" in repr(dealt.where("customerID = '7'").first()) and dealt.where("customerID = '7'").first()["features"][0] == 7.0
+    assert TR.training_vectors(rows.limit(1000)).rdd.getNumPartitions() == 1
