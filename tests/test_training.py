@@ -2,6 +2,7 @@
 invariants of the tree models, the value regressor, saving and scoring."""
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -194,3 +195,14 @@ def test_training_input_is_dealt_over_many_tasks(spark):
         TR.training_vectors(rows.repartition(5)).rdd.glom().map(lambda part: [r[C.ID] for r in part]).collect())
     assert "SparseVector" in repr(dealt.where("customerID = '7'").first()) and dealt.where("customerID = '7'").first()["features"][0] == 7.0
     assert TR.training_vectors(rows.limit(1000)).rdd.getNumPartitions() == 1
+
+
+def test_classifiers_are_fitted_at_the_same_time(spark, sf001, monkeypatch):
+    barrier, fit = threading.Barrier(3, timeout=60), TR.fit_scored
+
+    def fit_small(spec, train, test):
+        barrier.wait()
+        return fit(spec | {"params": spec["params"] | {"trees": 3, "rounds": 2, "max_iter": 5}}, train, test)
+
+    monkeypatch.setattr(TR, "fit_scored", fit_small)
+    assert TR.fit_churn_pipeline(spark, sf001)[1].count() == 3
