@@ -206,3 +206,10 @@ def test_classifiers_are_fitted_at_the_same_time(spark, sf001, monkeypatch):
 
     monkeypatch.setattr(TR, "fit_scored", fit_small)
     assert TR.fit_churn_pipeline(spark, sf001)[1].count() == 3
+
+
+def test_missing_models_are_trained_at_the_same_time(spark, sf001, monkeypatch):
+    barrier = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(TR, "saved_or_trained", lambda spark, base_dir, name: (barrier.wait(), name)[1])
+    monkeypatch.setattr(TR, "score_customers", lambda rows, churn, ltv: rows.limit(1).select(F.lit(churn).alias("churn"), F.lit(ltv).alias("ltv")))
+    assert TR.score_customer_table(spark, sf001).collect() == [(TR.CHURN_PIPELINE, TR.LTV_REGRESSOR)]
