@@ -213,3 +213,10 @@ def test_missing_models_are_trained_at_the_same_time(spark, sf001, monkeypatch):
     monkeypatch.setattr(TR, "saved_or_trained", lambda spark, base_dir, name: (barrier.wait(), name)[1])
     monkeypatch.setattr(TR, "score_customers", lambda rows, churn, ltv: rows.limit(1).select(F.lit(churn).alias("churn"), F.lit(ltv).alias("ltv")))
     assert TR.score_customer_table(spark, sf001).collect() == [(TR.CHURN_PIPELINE, TR.LTV_REGRESSOR)]
+
+
+def test_round_trip_fits_both_models_at_the_same_time(spark, sf001, monkeypatch):
+    barrier, churn, ltv = threading.Barrier(2, timeout=60), *[TR.saved_or_trained(spark, sf001, name) for name in (TR.CHURN_PIPELINE, TR.LTV_REGRESSOR)]
+    monkeypatch.setattr(TR, "fit_churn_pipeline", lambda *a: (barrier.wait(), (churn, None))[1])
+    monkeypatch.setattr(TR, "fit_ltv_regressor", lambda *a: (barrier.wait(), (ltv, None))[1])
+    assert TR.model_save_load_roundtrip(spark, sf001).where("churn_probability_before = churn_probability_after").count() > 0
