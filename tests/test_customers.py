@@ -42,3 +42,9 @@ def test_matches_reference(spark, request, dataset, job, sql):
 def test_preprocessed_input(spark, request, dataset):
     base = request.getfixturevalue(dataset)
     assert_same(CU.preprocess_for_training(spark, base), reference(base, CU.PREPROCESSED_INPUT_SQL), rel=1e-7, abs_=1e-7)
+
+
+def test_one_hot_features_are_named_once_per_level(spark, sf001):
+    """Texts are joined below the join with the customers, on the side of the few levels."""
+    plan = CU.one_hot_encode_categoricals(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "concat_ws" in plan and "concat_ws" not in plan[:plan.index("Join")]
