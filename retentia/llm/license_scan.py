@@ -1,7 +1,7 @@
 """Finding licence notices in documents by an exact set-similarity join.
 
-A text block matches a notice if it holds at least CONTAINMENT of the notice's distinct words, and
-the phrases that tell its licence from others. A block is a line with the words that follow it in its
+A text block matches a notice if it holds at least CONTAINMENT of the notice's distinct words. It names
+the notice's licence if it also holds the phrases that tell that licence from others. A block is a line with the words that follow it in its
 paragraph, as many as the longest notice has, so a notice may be wrapped anywhere.
 
 Words are ordered by how many documents hold them, rarest first. A block that reaches the threshold must hold one of a notice's rarest words (prefix filter), must have enough words at all
@@ -14,7 +14,7 @@ Phrases that name a licence outright are looked up as well. Only DataFrame funct
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -75,25 +75,25 @@ def _need(size: Column) -> Column:
 
 
 def notice_blocks(docs: DataFrame, notices: DataFrame) -> DataFrame:
-    """(id, copy, line, label, containment) for every line at which a block starts that matches a notice.
+    """(id, copy, line, label, containment, named) for every line at which a block starts that matches a notice.
 
     ``docs`` has id, copy and text; ``notices`` has label, notice and key (phrases that
-    must be there, with semicolons between them) and is small: it is broadcast, as are the distinct words of it. A block is
-    compared as a set of words.
+    name the licence, with semicolons between them) and is small: it is broadcast, as are the distinct words of it. A block is
+    compared as a set of words. ``named`` tells whether the key phrases are there.
     """
     listed = notices.select("label", "notice", F.transform(F.split("key", ";"), spaced_words).alias("key"),
                             F.split(F.trim(spaced_words(F.col("notice"))), " ").alias("words"))
     longest = listed.agg(F.max(F.size("words"))).first()[0] or 1
     listed = listed.withColumn("words", F.array_distinct("words"))
     vocabulary = [r["word"] for r in listed.select(F.explode("words").alias("word")).distinct().collect()]
-    # a look at the whole text first: most texts hold no notice's phrases. The array binds the words, so
-    # that they are made once per text and not once per phrase.
-    keys = [r["key"] for r in listed.select("key").distinct().collect()]
-    some = materialize(docs.where(F.exists(F.array(spaced_words(F.col("text"))), lambda words: reduce(
-        or_, [reduce(and_, [F.contains(words, F.lit(x)) for x in key]) for key in keys], F.lit(False)))))
     known = F.array(*[F.lit(w) for w in sorted(vocabulary)])
-    counted = (some.select(F.explode(F.array_intersect(F.split(spaced_words(F.col("text")), " "), known)).alias("word"))
-               .groupBy("word").agg(F.count("*").alias("n")).collect())
+    # a look at the whole text first: most texts hold too few words of any notice. The array binds the
+    # words in common, so that they are found once per text and not once per notice.
+    sets = [r["words"] for r in listed.select("words").distinct().collect()]
+    within = F.array_intersect(known, F.split(spaced_words(F.col("text")), " "))
+    some = materialize(docs.where(F.exists(F.array(within), lambda held: reduce(
+        or_, [F.size(F.array_intersect(held, F.array(*[F.lit(w) for w in words]))) >= _need(F.lit(len(words))) for words in sets], F.lit(False)))))
+    counted = some.select(F.explode(within).alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()
     frequency = {r["word"]: r["n"] for r in counted}
     order = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
     ordered = F.array(*[F.lit(w) for w in order])
@@ -112,8 +112,9 @@ def notice_blocks(docs: DataFrame, notices: DataFrame) -> DataFrame:
             .where((F.size("has") >= F.col("need"))                                                     # length
                    & (F.least(F.size("words") - F.col("at"), F.size("has") - F.col("place")) >= F.col("need"))))   # position
     common = F.size(F.array_intersect("has", "words"))
-    return (near.where((common >= F.col("need")) & F.forall("key", lambda x: F.contains("block", x)))
-            .select("id", "copy", "line", "label", (common / F.size("words")).alias("containment")).distinct())
+    return (near.where(common >= F.col("need"))
+            .select("id", "copy", "line", "label", (common / F.size("words")).alias("containment"),
+                    F.forall("key", lambda x: F.contains("block", x)).alias("named")).distinct())
 
 
 def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,9 +122,10 @@ def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, id_col: str
 
     Returns id_col, n_words, n_base (places of the phrases), first_word and last_word (the word
     numbers, from 0, at which the first and the last of them start; else null), base_labels, labels
-    (phrases and notices; distinct, sorted, joined by commas), and score: 1 for a phrase, else the
-    best containment of a notice, else 0. Null and empty texts have no words and no labels. Equal
-    rows get equal results.
+    (phrases and named notices; distinct, sorted, joined by commas), score: 1 for a phrase, else the
+    best containment of a named notice, else 0, and near_labels: those of all notices that a block
+    matches, named or not, such as "mit" for "Released under the Zlib License". Null and empty texts
+    have no words and no labels. Equal rows get equal results.
     """
     spark = docs.sparkSession
     notices = notices if notices is not None else spark.createDataFrame(NOTICES, "label string, notice string, key string")
@@ -132,7 +134,8 @@ def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, id_col: str
     based = rows.select("id", "copy", spaced_words(F.col("text")).alias("words")).select(
         "id", "copy", (_spaces(F.col("words")) - 1).cast("bigint").alias("n_words"), _phrase_places(F.col("words")).alias("found"))
     matched = (materialize(notice_blocks(rows, notices)).groupBy(F.col("id").alias("of"), F.col("copy").alias("of_copy"))
-               .agg(F.collect_set("label").alias("more"), F.max("containment").alias("best")))
+               .agg(F.collect_set(F.when(F.col("named"), F.col("label"))).alias("more"), F.max(F.when(F.col("named"), F.col("containment"))).alias("best"),
+                    F.collect_set("label").alias("near")))
     both = based.join(matched, F.col("id").eqNullSafe(F.col("of")) & (F.col("copy") == F.col("of_copy")), "left")
     base_labels = F.array_distinct(F.transform("found", lambda x: x["label"]))
     return both.select(
@@ -142,4 +145,5 @@ def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, id_col: str
         F.array_max(F.transform("found", lambda x: x["last"])).alias("last_word"),
         F.array_join(F.array_sort(base_labels), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(base_labels, F.coalesce("more", F.array().cast("array<string>")))), ",").alias("labels"),
-        F.when(F.size("found") > 0, 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score"))
+        F.when(F.size("found") > 0, 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score"),
+        F.array_join(F.array_sort(F.coalesce("near", F.array().cast("array<string>"))), ",").alias("near_labels"))

@@ -246,3 +246,17 @@ def test_license_notices_name_their_licence_only(spark):
     }
     found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
     assert {r["doc_id"]: r["labels"] for r in found} == dict(enumerate(texts.values()))
+
+
+def test_license_notices_are_matched_without_their_phrases(spark):
+    """Blocks with enough words of a notice match it, also where they do not name its licence."""
+    texts = ["Released under the Zlib License", "x\nLicensed under CC BY 4.0", "Licensed under the GNU General Public License, version 2",
+             "License text\n\nReleased under the", "Released under the MIT License", None]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    pattern, near = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), []
+    for text in texts:
+        blocks = [set(pattern.findall(line.lower())) for line in (text or "").split("\n")]
+        notices = [(label, set(pattern.findall(notice.lower()))) for label, notice, _ in license_scan.NOTICES]
+        near.append(",".join(sorted({label for label, words in notices for b in blocks if len(words & b) >= 0.8 * len(words) - 1e-9})))
+    assert [r["near_labels"] for r in found] == near and near[0] == "mit" and near[3] == ""
+    assert [r["labels"] for r in found] == ["", "cc-by", "gpl", "", "mit", ""]
