@@ -49,6 +49,25 @@ def test_logistic_fit_is_the_unique_minimiser(spark, sf01):
         assert abs(got[t] - v) <= max(1e-4 * abs(v), 1e-6), (t, got[t], v)
 
 
+def test_logistic_fit_takes_few_passes_over_collinear_features(spark):
+    from pyspark.ml.functions import array_to_vector
+    x = F.rand(3) * 10
+    rows = (spark.range(2000, numPartitions=2).withColumn("x", x).withColumn("y", F.col("x") * 3 + F.rand(4) / 100)
+            .withColumn("features", array_to_vector(F.array("x", "y", F.col("x") - F.col("y"), (F.col("id") == 7).cast("double"), F.lit(0.0))))
+            .withColumn("label", (F.rand(5) * 10 < F.col("x")).cast("double")).withColumn("w", 1 + F.col("label")).select("features", "label", "w").cache())
+    total = rows.agg(F.sum("w")).first()[0]
+    spark.sparkContext.setJobGroup("few passes", "")
+    model = TR.fit_classifier({"family": "linear", "params": {}}, total, rows)
+    spark.sparkContext.setJobGroup("others", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few passes")) < 150
+    data = rows.toPandas()
+    X, y, w = np.array([v.toArray() for v in data["features"]]), data["label"].to_numpy(), data["w"].to_numpy()
+    got, expected = [*model.coefficients.toArray(), model.intercept], _newton_logistic(X, y, w)
+    assert np.allclose(got, expected, rtol=1e-5, atol=1e-7)
+    one_class = TR.fit_classifier({"family": "linear", "params": {}}, total, rows.where("label = 1"))
+    assert one_class.transform(rows).where("prediction = 1").count() == 2000
+
+
 @pytest.mark.parametrize("job", [TR.fit_random_forest_churn, TR.fit_boosted_churn], ids=["forest", "boosted"])
 def test_tree_models_score_the_test_part(spark, sf001, job):
     got = job(spark, sf001)
