@@ -68,6 +68,39 @@ def test_logistic_fit_takes_few_passes_over_collinear_features(spark):
     assert one_class.transform(rows).where("prediction = 1").count() == 2000
 
 
+def test_boosting_many_rows_gives_the_trees_of_mllib(spark, monkeypatch, tmp_path):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from retentia.operators import boosting
+    monkeypatch.setattr(boosting, "MANY_ROWS", 1000)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 1000)
+    monkeypatch.setattr(boosting, "KEPT_ROUNDS", 2)
+    marks = [(F.col("g") == i).cast("double") for i in range(1, 5)] + [(F.col("h") == i).cast("double") for i in range(1, 3)]
+    rows = (spark.range(4000, numPartitions=4).withColumn("a", F.randn(1)).withColumn("b", F.floor(F.rand(2) * 9).cast("double"))
+            .withColumn("g", F.floor(F.rand(5) * 5)).withColumn("h", F.floor(F.rand(7) * 3)).withColumn("features", array_to_vector(F.array("a", "b", *marks)))
+            .withColumn("y", F.col("a") * F.col("b") + 3 * (F.col("g") == 2).cast("int") + F.randn(9))
+            .withColumn("label", (F.col("y") > 1).cast("double")).withColumn("w", 1 + F.rand(8)).cache())
+    trees = GBTClassifier(maxIter=5, maxDepth=4, weightCol="w", seed=1)
+    model = boosting.fit_boosted(trees, rows)
+    assert isinstance(model, boosting.BoostedTreesModel)
+    model.write().save(f"{tmp_path}/model")
+    got, loaded, expected = ([r[0] for r in m.transform(rows).orderBy("id").select(vector_to_array("probability")[1]).collect()]
+                             for m in (model, boosting.BoostedTreesModel.load(f"{tmp_path}/model"), trees.fit(rows)))
+    assert got == loaded and np.std(got) > 0.1
+    assert np.allclose(got, expected, rtol=0, atol=1e-9)
+
+
+def test_levels_of_a_column_share_its_codes():
+    from retentia.operators import boosting
+    level = np.arange(600) % 200      # 199 indicators of one column, and a flag that is set beside them
+    x = np.column_stack([level[:, None] == np.arange(1, 200), np.arange(600) % 7 == 0]).astype(float)
+    cuts = {f: np.array([0.5]) for f in range(200)}
+    columns = boosting.exclusive_groups(list(cuts), boosting.set_together(x, cuts, list(cuts)))
+    assert columns == [list(range(199)), [199]]
+    codes, _, _ = boosting.coded((x, np.zeros(600), np.ones(600)), cuts, columns)
+    assert (codes[0] == level).all()
+
+
 @pytest.mark.parametrize("job", [TR.fit_random_forest_churn, TR.fit_boosted_churn], ids=["forest", "boosted"])
 def test_tree_models_score_the_test_part(spark, sf001, job):
     got = job(spark, sf001)
