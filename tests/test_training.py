@@ -90,6 +90,35 @@ def test_boosting_many_rows_gives_the_trees_of_mllib(spark, monkeypatch, tmp_pat
     assert np.allclose(got, expected, rtol=0, atol=1e-9)
 
 
+def test_forest_of_many_rows(spark, monkeypatch, tmp_path):
+    """As good as MLlib's, the same however the rows are dealt to tasks, and the same once loaded."""
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from retentia.operators import forest
+    monkeypatch.setattr(forest, "MANY_ROWS", 1000)
+    marks = [(F.col("g") == i).cast("double") for i in range(1, 8)] + [(F.col("h") == i).cast("double") for i in range(1, 3)]
+    rows = (spark.range(8000, numPartitions=5).withColumn("a", F.randn(1)).withColumn("b", F.floor(F.rand(2) * 9).cast("double"))
+            .withColumn("g", F.floor(F.rand(5) * 8)).withColumn("h", F.floor(F.rand(7) * 3)).withColumn("features", array_to_vector(F.array("a", "b", F.lit(0.0), *marks)))
+            .withColumn("y", F.col("a") * F.col("b") + 3 * (F.col("g") == 2).cast("int") + F.randn(9))
+            .withColumn("label", (F.col("y") > 1).cast("double")).withColumn("w", 1 + F.col("label") / 3).cache())
+    train, test = rows.where("id % 4 > 0"), rows.where("id % 4 = 0")
+    trees = RandomForestClassifier(numTrees=30, maxDepth=6, weightCol="w", seed=1)
+    model = forest.fit_forest(trees, train)
+    assert isinstance(model, forest.ForestModel)
+    model.write().save(f"{tmp_path}/model")
+    monkeypatch.setattr(forest, "TASK_ROWS", 300)
+    models = [model, forest.ForestModel.load(f"{tmp_path}/model"), forest.fit_forest(trees, train), trees.fit(train)]
+    got, loaded, again, other = (np.array([tuple(r) for r in m.transform(test).orderBy("id").select("label", vector_to_array("probability")[1]).collect()]) for m in models)
+    assert (got == loaded).all() and (got == again).all()
+
+    def loss(x):
+        return -np.log(np.where(x[:, 0] == 1, x[:, 1], 1 - x[:, 1])).mean()
+
+    assert loss(got) < 1.05 * loss(other) and abs(got[:, 1].mean() - other[:, 1].mean()) < 0.02
+    drawn = forest.times_drawn(np.arange(100_000, dtype=np.uint64), 3, 1)
+    assert abs(drawn.mean() - 1) < 0.02 and abs(drawn.var() - 1) < 0.03
+
+
 def test_levels_of_a_column_share_its_codes():
     from retentia.operators import boosting
     level = np.arange(600) % 200      # 199 indicators of one column, and a flag that is set beside them
